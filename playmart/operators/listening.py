@@ -488,10 +488,9 @@ FROM t WHERE rn > 1 GROUP BY ALL
 """
 
 LATEST_USER_ATTRIBUTES_SQL = """
-SELECT user_id,
-  arg_max(first_name, (ts, level, first_name, last_name, gender)) AS first_name,
-  arg_max(last_name, (ts, level, first_name, last_name, gender)) AS last_name,
-  arg_max(gender, (ts, level, first_name, last_name, gender)) AS gender,
-  arg_max(level, (ts, level, first_name, last_name, gender)) AS level
-FROM app_log WHERE page = 'NextSong' AND user_id IS NOT NULL GROUP BY user_id
+SELECT user_id, first_name, last_name, gender, level FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY ts DESC, level DESC NULLS LAST,
+    first_name DESC NULLS LAST, last_name DESC NULLS LAST, gender DESC NULLS LAST) AS rn
+  FROM app_log WHERE page = 'NextSong' AND user_id IS NOT NULL)
+WHERE rn = 1
 """

@@ -89,6 +89,12 @@ WAREHOUSE_TABLES: dict[str, T.StructType] = {
     "dim_time": DIM_TIME,
 }
 
+# Raw records set aside by the quarantining loaders, with the reason.
+QUARANTINE_TABLES: dict[str, T.StructType] = {
+    "quarantine_event_lines": LINE_QUARANTINE,
+    "quarantine_song_files": FILE_QUARANTINE,
+}
+
 ROW_COUNTS = _struct("table_name string, row_count bigint")
 
 
