@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.operators import catalog, listening, quality
+from playmart.operators import catalog, listening, quality, sketches
 from playmart.sources import tables
 
 
@@ -118,3 +118,23 @@ def normalized_catalog_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def play_length_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.play_length_mismatch(_log(spark, data_dir), _cat(spark, data_dir))
+
+
+def approx_daily_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_daily_listeners(_log(spark, data_dir))
+
+
+def approx_distinct_songs_per_listener(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_distinct_songs_per_listener(_log(spark, data_dir))
+
+
+def approx_play_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_play_length_quantiles(_log(spark, data_dir))
+
+
+def approx_heavy_hitter_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_heavy_hitter_songs(_log(spark, data_dir))
+
+
+def sampled_plays_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.sampled_plays_by_hour(_log(spark, data_dir))
