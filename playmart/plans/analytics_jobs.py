@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.operators import catalog, listening, quality, sketches
+from playmart.operators import catalog, graph, listening, quality, sketches, star
 from playmart.sources import tables
 
 
@@ -138,3 +138,13 @@ def approx_heavy_hitter_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_plays_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.sampled_plays_by_hour(_log(spark, data_dir))
+
+
+def artist_coplay_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.artist_coplay_rank(star.build_songplays_fact(_log(spark, data_dir), _cat(spark, data_dir)))
+
+
+def artist_coplay_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.artist_coplay_components(
+        star.build_songplays_fact(_log(spark, data_dir), _cat(spark, data_dir))
+    )
