@@ -113,33 +113,37 @@ class Warehouse:
         """Replace the rows ``load_id`` holds in ``table`` with ``df`` (columns by name)."""
         cols = schemas.columns(self.schema(table))
         view = f"_pm_{uuid.uuid4().hex[:12]}"
+        # The view and the insert use the frame's own session (a streaming
+        # micro-batch runs in a clone of the session that built the query).
+        session = df.sparkSession
         df.select(*cols).createOrReplaceTempView(view)
         try:
             col_list = ", ".join(f"`{c}`" for c in cols)
-            self.spark.sql(
+            session.sql(
                 f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION (load_id = '{load_id}') "
                 f"SELECT {col_list} FROM `{view}`"
             )
         finally:
-            self.spark.catalog.dropTempView(view)
+            session.catalog.dropTempView(view)
 
     def write_partitions(self, table: str, df: DataFrame) -> None:
         """Rewrite the ``load_id`` partitions present in ``df``; other partitions stay."""
         cols = schemas.columns(schemas.WAREHOUSE_TABLES[table])
         view = f"_pm_{uuid.uuid4().hex[:12]}"
+        session = df.sparkSession
         df.select(*cols, "load_id").createOrReplaceTempView(view)
         key = "spark.sql.sources.partitionOverwriteMode"
-        before = self.spark.conf.get(key)
-        self.spark.conf.set(key, "dynamic")
+        before = session.conf.get(key)
+        session.conf.set(key, "dynamic")
         try:
             col_list = ", ".join(f"`{c}`" for c in [*cols, "load_id"])
-            self.spark.sql(
+            session.sql(
                 f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION (load_id) "
                 f"SELECT {col_list} FROM `{view}`"
             )
         finally:
-            self.spark.conf.set(key, before)
-            self.spark.catalog.dropTempView(view)
+            session.conf.set(key, before)
+            session.catalog.dropTempView(view)
 
     def append(self, table: str, df: DataFrame) -> str:
         """Append ``df`` to ``table`` as a new load, matching columns by name."""
