@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.operators import catalog, graph, listening, quality, sketches, star
+from playmart.operators import catalog, graph, listening, models, quality, sketches, star
 from playmart.sources import tables
 
 
@@ -148,3 +148,20 @@ def artist_coplay_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.artist_coplay_components(
         star.build_songplays_fact(_log(spark, data_dir), _cat(spark, data_dir))
     )
+
+
+def cancellation_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.cancellation_risk(_log(spark, data_dir))
+
+
+def upgrade_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.upgrade_propensity(_log(spark, data_dir))
+
+
+def listener_taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.listener_taste_clusters(_log(spark, data_dir))
+
+
+def song_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    log, cat = _log(spark, data_dir), _cat(spark, data_dir)
+    return models.song_recommendations(star.build_songplays_fact(log, cat), star.build_song_dim(cat))
