@@ -51,7 +51,7 @@ def _node_table(incidence: DataFrame) -> DataFrame:
 
 
 def artist_coplay_rank(
-    fact: DataFrame, tol: float = 1e-12, max_iter: int = 400, check_every: int = 20
+    fact: DataFrame, tol: float = 1e-11, max_iter: int = 400, check_every: int = 5
 ) -> DataFrame:
     """Weighted PageRank (damping 0.85) of artists in the co-play graph.
 
@@ -73,7 +73,9 @@ def artist_coplay_rank(
     dangling_mass = (1 - DAMPING) * d / (n - DAMPING * d)
     base = (1 - DAMPING) / n + DAMPING * dangling_mass / n
     live = nodes.where(F.col("w") > 0).select("artist_id", "inv_w")
-    weighted_inc = cut_lineage(incidence.join(live, "artist_id"))
+    # Hash-partitioned by session once: every step's per-session sum then
+    # runs without a shuffle, leaving one shuffle (the per-artist sum).
+    weighted_inc = cut_lineage(incidence.join(live, "artist_id").repartition("session_id"))
     ranks = live.select("artist_id", F.lit(1.0 / n).alias("rank"))
     previous = cut_lineage(ranks)
     by_session = Window.partitionBy("session_id")
