@@ -41,3 +41,26 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def cluster_conf(total_cores: int, input_bytes: int | None = None) -> dict[str, str]:
+    """Session settings for large runs of these jobs.
+
+    Adaptive execution re-plans joins and coalesces or splits shuffle
+    partitions at run time; skew-join splitting covers hot keys (a hot
+    song in the catalog lookup, a very busy listener in per-listener
+    joins). Shuffle partitions start at about three per core, or enough for
+    ~256 MB each when the input size is known, and AQE coalesces the rest.
+    """
+    partitions = 3 * total_cores
+    if input_bytes:
+        partitions = max(partitions, input_bytes // (256 << 20))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 << 20),
+        "spark.sql.files.maxPartitionBytes": str(256 << 20),
+        "spark.sql.shuffle.partitions": str(int(partitions)),
+        "spark.sql.sources.partitionOverwriteMode": "static",
+    }

@@ -94,3 +94,11 @@ def test_plans_have_no_python_udf_or_cartesian(spark):
     for job, _ in CASES:
         plan = job(spark, SMALL)._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "CartesianProduct" not in plan
+
+
+def test_cluster_conf_sizes_partitions():
+    from playmart.session import cluster_conf
+
+    conf = cluster_conf(8000, input_bytes=100 << 40)
+    assert int(conf["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
+    assert conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
