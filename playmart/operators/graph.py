@@ -76,8 +76,14 @@ def artist_coplay_rank(
     # Hash-partitioned by session once: every step's per-session sum then
     # runs without a shuffle, leaving one shuffle (the per-artist sum).
     weighted_inc = cut_lineage(incidence.join(live, "artist_id").repartition("session_id"))
-    ranks = live.select("artist_id", F.lit(1.0 / n).alias("rank"))
+    # Start from the weighted degree share of the remaining mass: the
+    # undirected random walk's stationary vector, close to the damped one.
+    total_w = nodes.agg(F.sum("w")).first()[0]
+    ranks = nodes.where(F.col("w") > 0).select(
+        "artist_id", (F.col("w") / F.lit(float(total_w)) * F.lit(1.0 - dangling_mass)).alias("rank")
+    )
     previous = cut_lineage(ranks)
+    ranks = previous
     by_session = Window.partitionBy("session_id")
     for i in range(1, max_iter + 1):
         # Each step reads the previous ranks once, so the plan grows
