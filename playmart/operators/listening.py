@@ -494,3 +494,23 @@ SELECT user_id, first_name, last_name, gender, level FROM (
   FROM app_log WHERE page = 'NextSong' AND user_id IS NOT NULL)
 WHERE rn = 1
 """
+
+
+def region_of(location: str = "location"):
+    """Region code of a listener location: the text after its last ", " (NULL if none)."""
+    loc = F.col(location)
+    return F.when(loc.contains(", "), F.substring_index(loc, ", ", -1))
+
+
+def listener_region_rollup(app_log: DataFrame) -> DataFrame:
+    """Plays (repeats counted) and distinct listeners per region code of the listener location."""
+    return app_log.where(_is_play()).groupBy(region_of().alias("region")).agg(
+        F.count(_one()).alias("plays"), F.countDistinct("user_id").alias("listeners")
+    )
+
+
+LISTENER_REGION_ROLLUP_SQL = """
+SELECT CASE WHEN contains(location, ', ') THEN split_part(location, ', ', -1) END AS region,
+  count(*) AS plays, count(DISTINCT user_id) AS listeners
+FROM app_log WHERE page = 'NextSong' GROUP BY 1
+"""

@@ -258,3 +258,21 @@ SELECT CAST(dayofweek(start_time) AS INTEGER) AS weekday, CAST(hour(start_time)
 PLAYS_BY_LEVEL_AND_DAY_SQL = _STAR_CTES + """
 SELECT CAST(start_time AS DATE) AS day, level, count(*) AS plays FROM fact GROUP BY 1, 2
 """
+
+
+def plays_by_release_year(fact: DataFrame, dim_songs: DataFrame) -> DataFrame:
+    """Joined fact x song-dimension rows per release year; year 0 (unknown) becomes NULL.
+
+    Counts follow the same bag semantics as the title report: a song_id
+    with two dimension variants counts each of its plays twice.
+    """
+    years = dim_songs.select(
+        "song_id", F.when(F.col("year") > 0, F.col("year")).alias("release_year")
+    )
+    return _joined_counts(fact, years, "song_id", ["release_year"], "plays")
+
+
+PLAYS_BY_RELEASE_YEAR_SQL = _STAR_CTES + """
+SELECT CASE WHEN d.year > 0 THEN d.year END AS release_year, count(*) AS plays
+FROM fact f JOIN dim_songs d ON f.song_id = d.song_id GROUP BY 1
+"""

@@ -165,3 +165,7 @@ def listener_taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def song_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     log, cat = _log(spark, data_dir), _cat(spark, data_dir)
     return models.song_recommendations(star.build_songplays_fact(log, cat), star.build_song_dim(cat))
+
+
+def listener_region_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listening.listener_region_rollup(_log(spark, data_dir))

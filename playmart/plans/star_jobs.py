@@ -118,3 +118,8 @@ def plays_by_weekday_and_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plays_by_level_and_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.plays_by_level_and_day(StarInputs(spark, data_dir).fact)
+
+
+def plays_by_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = StarInputs(spark, data_dir)
+    return reports.plays_by_release_year(s.fact, s.dim_songs)

@@ -41,6 +41,7 @@ CASES = [
     (jobs.unmatched_play_pairs, quality.UNMATCHED_PLAY_PAIRS_SQL),
     (jobs.normalized_catalog_match, quality.NORMALIZED_CATALOG_MATCH_SQL),
     (jobs.play_length_mismatch, quality.PLAY_LENGTH_MISMATCH_SQL),
+    (jobs.listener_region_rollup, listening.LISTENER_REGION_ROLLUP_SQL),
 ]
 
 FOLDERS = ["sf0.001", "sf0.01", "odd"]

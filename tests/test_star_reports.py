@@ -27,6 +27,7 @@ CASES = [
     (star_jobs.top_artist_by_listener_location, reports.TOP_ARTIST_BY_LISTENER_LOCATION_SQL),
     (star_jobs.plays_by_weekday_and_hour, reports.PLAYS_BY_WEEKDAY_AND_HOUR_SQL),
     (star_jobs.plays_by_level_and_day, reports.PLAYS_BY_LEVEL_AND_DAY_SQL),
+    (star_jobs.plays_by_release_year, reports.PLAYS_BY_RELEASE_YEAR_SQL),
 ]
 
 
@@ -102,3 +103,10 @@ def test_cluster_conf_sizes_partitions():
     conf = cluster_conf(8000, input_bytes=100 << 40)
     assert int(conf["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
     assert conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_fact_scan_is_pruned_and_filtered(spark):
+    plan = star_jobs.build_songplays_fact(spark, SMALL)._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(page,NextSong)" in plan
+    log_scan = [line for line in plan.splitlines() if "app_log.parquet" in line]
+    assert log_scan and all("registration" not in line and "first_name" not in line for line in log_scan)
