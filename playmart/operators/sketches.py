@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.time import utc_day, utc_hour_of_day
 from playmart.operators.star import PLAY_PAGE
+from playmart.session import cut_lineage
 
 DEFAULT_LG_K = 14  # 2^14 HLL buckets: about 0.8 % relative standard error
 
@@ -132,6 +133,10 @@ def approx_heavy_hitter_songs(
     per_pair = summaries.where(~F.col("is_total")).groupBy("song", "artist").agg(
         (F.sum("cnt") + F.lit(d)).alias("est_plays")
     )
-    return per_pair.where(F.col("est_plays") >= F.lit(share * n)).select(
-        "song", "artist", F.col("est_plays").cast("bigint")
+    out = cut_lineage(
+        per_pair.where(F.col("est_plays") >= F.lit(share * n)).select(
+            "song", "artist", F.col("est_plays").cast("bigint")
+        )
     )
+    summaries.unpersist()
+    return out
