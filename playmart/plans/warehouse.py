@@ -168,10 +168,12 @@ class Warehouse:
 
     # -- journal --------------------------------------------------------
     def record(self, load_id: str, step: str) -> None:
-        self.spark.createDataFrame(
-            [(load_id, step, dt.datetime.now(dt.UTC).replace(tzinfo=None))],
-            "load_id string, step string, recorded_at timestamp_ntz",
-        ).write.insertInto(self.name(JOURNAL))
+        """Append one (load_id, step, time) row to the load journal."""
+        stamp = dt.datetime.now(dt.UTC).replace(tzinfo=None).isoformat(sep=" ")
+        self.spark.sql(
+            f"INSERT INTO {self.name(JOURNAL)} VALUES "
+            f"('{_quoted(load_id)}', '{_quoted(step)}', TIMESTAMP_NTZ '{stamp}')"
+        )
 
     def steps_done(self, load_id: str) -> set[str]:
         rows = (
@@ -199,6 +201,10 @@ class Warehouse:
         return None if row is None else row[0]
 
 
+def _quoted(text: str) -> str:
+    return text.replace("\\", "\\\\").replace("'", "\\'")
+
+
 def new_load_id() -> str:
     stamp = dt.datetime.now(dt.UTC).strftime("%Y%m%dT%H%M%S")
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
