@@ -115,33 +115,48 @@ def artist_coplay_rank(
     return ranks.unionByName(dangling)
 
 
-def artist_coplay_components(fact: DataFrame, max_iter: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
+    """The component of every node in ``edges`` (src, dst): (node, component), named by its smallest node.
+
+    Alternates two steps until the edges stay the same. The first links every
+    node's greater neighbours to its smallest one, the second does so with the
+    smaller neighbours. Paths halve each time, so the number of steps grows
+    with the logarithm of the longest one. Nulls are not nodes.
+    """
+    swapped = F.col("dst").alias("src"), F.col("src").alias("dst")
+    edges = edges.select("src", "dst").where("src != dst")
+    stars, before = cut_lineage(edges.union(edges.select(*swapped)).where("src > dst").distinct()), None
+    while True:
+        mark = stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+        if mark == before:
+            return stars.select(F.col("src").alias("node"), F.col("dst").alias("component")).union(
+                stars.select("dst", "dst").distinct()
+            )
+        before = mark
+        both = stars.union(stars.select(*swapped))
+        least = both.groupBy("src").agg(F.min("dst").alias("least"))
+        large = cut_lineage(
+            both.join(least, "src")
+            .where("dst > src")
+            .select(F.col("dst").alias("src"), F.least("src", "least").alias("dst"))
+            .distinct()
+        )
+        least = large.groupBy("src").agg(F.min("dst").alias("least"))
+        near = large.join(least, "src").where("dst > least").select(F.col("dst").alias("src"), F.col("least").alias("dst"))
+        stars = cut_lineage(near.union(least.select("src", "least")).distinct())
+
+
+def artist_coplay_components(fact: DataFrame) -> DataFrame:
     """Connected component of every artist: the smallest artist_id reachable from it.
 
-    Labels start as each artist's own id; each round gives every session
-    the smallest label of its artists and every artist the smallest label
-    of its sessions, until no label changes.
+    Each session links its artists to the smallest of them, which connects
+    just what the session's artist pairs would.
     """
     incidence = cut_lineage(session_artists(fact))
-    labels = cut_lineage(
-        incidence.select("artist_id").distinct().select("artist_id", F.col("artist_id").alias("label"))
+    least = incidence.groupBy("session_id").agg(F.min("artist_id").alias("dst"))
+    edges = incidence.join(least, "session_id").select(F.col("artist_id").alias("src"), "dst")
+    found = connected_components(edges).withColumnRenamed("node", "artist_id")
+    artists = incidence.select("artist_id").distinct()
+    return artists.join(found, "artist_id", "left").select(
+        "artist_id", F.coalesce("component", "artist_id").alias("component_id")
     )
-    for _ in range(max_iter):
-        per_session = (
-            incidence.join(labels, "artist_id").groupBy("session_id").agg(F.min("label").alias("s"))
-        )
-        offered = (
-            incidence.join(per_session, "session_id").groupBy("artist_id").agg(F.min("s").alias("o"))
-        )
-        new = cut_lineage(
-            labels.join(offered, "artist_id", "left").select(
-                "artist_id",
-                F.least(F.col("label"), F.coalesce(F.col("o"), F.col("label"))).alias("label"),
-                (F.col("o") < F.col("label")).alias("_moved"),
-            )
-        )
-        moved = new.where(F.col("_moved")).limit(1).count()
-        labels = new.select("artist_id", "label")
-        if moved == 0:
-            break
-    return labels.select("artist_id", F.col("label").alias("component_id"))
