@@ -32,8 +32,8 @@ from playmart.operators.graph import connected_components
 from playmart.session import cut_lineage
 
 PARTS = 3
-#: Fingerprints that a shard should have, and those that one side of a cell may have.
-SHARD_SIZE, CELL_SIDE = 1_000, 8_000
+#: Fingerprints that a shard has at least, on average, and those that one side of a cell may have.
+SHARD_SIZE, CELL_SIDE = 2_000, 8_000
 
 
 def fingerprint(text: str | None, shingle_words: int = 4, seed: int = 42) -> int:
@@ -128,7 +128,7 @@ def near_links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
 
     ``prints`` has the column fingerprint, without repeats, and must be stored or checkpointed.
     """
-    levels = max(0, round(np.log2(max(1, prints.count()) / SHARD_SIZE)))
+    levels = max(0, int(np.log2(max(1, prints.count()) / SHARD_SIZE)))
     radius = max_bits // PARTS
 
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
