@@ -25,7 +25,7 @@ def start_time(ts: str | Column = "ts") -> Column:
     Milliseconds are dropped (truncation, as integer division does) before
     any dedup, so two plays in the same second collapse.
     """
-    return F.timestamp_add("SECOND", F.floor(_c(ts) / 1000), F.expr(_EPOCH))
+    return F.timestamp_add("SECOND", F.call_function("div", _c(ts), F.lit(1000)), F.expr(_EPOCH))
 
 
 def event_time(ts: str | Column = "ts") -> Column:

@@ -8,8 +8,8 @@ artists. Both algorithms run on the session-artist incidence table
 * the edge weight w(a, b) is the number of sessions holding both, so
   sum_b w(a, b) x(b) = sum over a's sessions of (sum of x in the session
   minus x(a)); a PageRank step is a per-session sum and a per-artist sum;
-* connected components of the artist graph equal those of the bipartite
-  session-artist graph, found by min-label propagation.
+* connected components need no pairs either: a session links its artists to
+  one of them.
 
 Iterations cut their lineage with reliable checkpoints in the shared
 checkpoint folder, so a lost executor recomputes at most a few rounds.
@@ -17,6 +17,8 @@ checkpoint folder, so a lost executor recomputes at most a few rounds.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,7 +53,7 @@ def _node_table(incidence: DataFrame) -> DataFrame:
 
 
 def artist_coplay_rank(
-    fact: DataFrame, tol: float = 1e-11, max_iter: int = 400, check_every: int = 5
+    fact: DataFrame, tol: float = 1e-11, check_every: int = 5
 ) -> DataFrame:
     """Weighted PageRank (damping 0.85) of artists in the co-play graph.
 
@@ -85,7 +87,7 @@ def artist_coplay_rank(
     previous = cut_lineage(ranks)
     ranks = previous
     by_session = Window.partitionBy("session_id")
-    for i in range(1, max_iter + 1):
+    for i in count(1):
         # Each step reads the previous ranks once, so the plan grows
         # linearly between checkpoints.
         shares = weighted_inc.join(ranks, "artist_id").select(
@@ -98,7 +100,7 @@ def artist_coplay_rank(
         ranks = offered.groupBy("artist_id").agg(
             (F.lit(base) + DAMPING * F.sum("o")).alias("rank")
         )
-        if i % check_every == 0 or i == max_iter:
+        if i % check_every == 0:
             ranks = cut_lineage(ranks)
             change = (
                 ranks.join(previous.withColumnRenamed("rank", "_old"), "artist_id")

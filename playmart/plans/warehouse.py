@@ -18,6 +18,8 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -126,39 +128,17 @@ class Warehouse:
         finally:
             session.catalog.dropTempView(view)
 
-    def write_partitions(self, table: str, df: DataFrame) -> None:
-        """Rewrite the ``load_id`` partitions present in ``df``; other partitions stay."""
-        cols = schemas.columns(schemas.WAREHOUSE_TABLES[table])
-        view = f"_pm_{uuid.uuid4().hex[:12]}"
-        session = df.sparkSession
-        df.select(*cols, "load_id").createOrReplaceTempView(view)
-        key = "spark.sql.sources.partitionOverwriteMode"
-        before = session.conf.get(key)
-        session.conf.set(key, "dynamic")
-        try:
-            col_list = ", ".join(f"`{c}`" for c in [*cols, "load_id"])
-            session.sql(
-                f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION (load_id) "
-                f"SELECT {col_list} FROM `{view}`"
-            )
-        finally:
-            session.conf.set(key, before)
-            session.catalog.dropTempView(view)
-
     def append(self, table: str, df: DataFrame) -> str:
         """Append ``df`` to ``table`` as a new load, matching columns by name."""
         load_id = new_load_id()
         self.write_load(table, df, load_id)
         return load_id
 
-    def next_songplay_id(
-        self, excluding_load: str | None = None, excluding_loads: list[str] | None = None
-    ) -> int:
+    def next_songplay_id(self, excluding_load: str | None = None) -> int:
         """One more than the largest stored songplay_id (0 when none), other loads only."""
         fact = self.spark.table(self.name("fact_songplays"))
-        skip = ([excluding_load] if excluding_load else []) + (excluding_loads or [])
-        if skip:
-            fact = fact.where(~F.col("load_id").isin(skip))
+        if excluding_load:
+            fact = fact.where(F.col("load_id") != excluding_load)
         top = fact.agg(F.max("songplay_id")).first()[0]
         return 0 if top is None else int(top) + 1
 
@@ -218,23 +198,25 @@ def run_etl(
     warehouse: Warehouse,
     app_log: DataFrame,
     song_catalog: DataFrame,
-    resume: bool = True,
+    load_id: str | None = None,
     after_write: Callable[[str, str], None] | None = None,
 ) -> str:
     """Stage both inputs, then append the fact and the four dimensions. Returns the load id.
 
-    With ``resume`` (the default) an unfinished earlier load is continued
-    under its own load id: table writes the journal marks as done are
-    skipped, the others are rewritten whole, so the warehouse ends as after
-    one uninterrupted load. ``after_write(load_id, table)`` is called after
-    each table write is recorded (progress reporting).
+    Every call is a load of its own. To finish one that was stopped, pass the
+    same inputs and its ``load_id``: table writes the journal marks as done
+    are skipped, the others are rewritten whole, so the warehouse ends as
+    after one uninterrupted load. A load that is complete stays as it is.
+    ``after_write(load_id, table)`` is called after each table write is
+    recorded (progress reporting).
     """
     warehouse.create_tables()
-    load_id = warehouse.unfinished_load() if resume else None
-    if load_id is None:
-        load_id = new_load_id()
-        warehouse.record(load_id, STARTED)
+    load_id = load_id or new_load_id()
     done = warehouse.steps_done(load_id)
+    if COMPLETED in done:
+        return load_id
+    if STARTED not in done:
+        warehouse.record(load_id, STARTED)
 
     def staged_events() -> DataFrame:
         return warehouse.read_load("staging_events", load_id)
@@ -339,104 +321,51 @@ def run_reports(warehouse: Warehouse) -> DataFrame:
 def load_day(
     warehouse: Warehouse, app_log: DataFrame, song_catalog: DataFrame, day: dt.date
 ) -> str:
-    """Idempotently load the plays of one UTC day (and the catalog); see ``load_days``."""
-    return load_days(warehouse, app_log, song_catalog, [day])[0]
-
-
-def _day_load_id(day: dt.date) -> str:
-    return f"day-{day.isoformat()}"
+    """Add the plays of one UTC day, and the catalog, to the star tables; see ``load_days``."""
+    return load_days(warehouse, app_log, song_catalog, [day])
 
 
 def load_days(
     warehouse: Warehouse, app_log: DataFrame, song_catalog: DataFrame, days: list[dt.date]
-) -> list[str]:
-    """Idempotently load the plays of some UTC days into the star tables, one job per table.
-
-    Each day owns the partition ``day-YYYY-MM-DD`` of every star table.
-    Rows already stored by any load outside these days are skipped (a fact
-    row is identified by its eight non-id columns, a dimension row by all
-    its columns); a row already stored in one of these days' partitions
-    stays there, and other new rows go to the first day of the batch that
-    yields them. The days' partitions are then rewritten whole (dynamic
-    partition overwrite), so rerunning days, or loading them in any order
-    or grouping, ends in the same tables as one full load. Stored fact and
-    time rows are read only within the batch's start_time range.
+) -> str:
+    """Add the plays of some UTC days to the star tables, under one new load id.
+
+    Only rows that the warehouse lacks are appended; stored rows and their ids
+    never change. A fact row is known by its columns other than the id, a
+    dimension row by all its columns. Rerunning days thus adds nothing, a later
+    delivery adds what is new in it, and days may come in any order. Stored
+    fact and time rows are read only within the days' range.
     """
     warehouse.create_tables()
-    days = sorted(set(days))
-    load_ids = [_day_load_id(d) for d in days]
-    epoch = dt.datetime(1970, 1, 1)
-    lo = dt.datetime.combine(days[0], dt.time())
-    hi = dt.datetime.combine(days[-1], dt.time()) + dt.timedelta(days=1)
-    lo_ms, hi_ms = (int((t - epoch).total_seconds() * 1000) for t in (lo, hi))
-    # ts in a day's [start, next start) is exactly a start_time on that day.
-    batch_log = app_log.where((F.col("ts") >= lo_ms) & (F.col("ts") < hi_ms)).where(
-        utc_day("ts").isin(days)
-    )
-
-    def day_load(c: str) -> F.Column:
-        return F.concat(F.lit("day-"), F.date_format(F.to_date(F.col(c)), "yyyy-MM-dd"))
-
-    def place(table: str, built: DataFrame, in_range: bool) -> DataFrame:
-        """New rows of ``table`` (key columns + ``load_id``) for the batch's partitions."""
+    load_id = f"days-{new_load_id()}"
+    lo = dt.datetime.combine(min(days), dt.time())
+    hi = dt.datetime.combine(max(days), dt.time()) + dt.timedelta(days=1)
+    lo_ms, hi_ms = (int((t - dt.datetime(1970, 1, 1)).total_seconds() * 1000) for t in (lo, hi))
+    log = app_log.where((F.col("ts") >= lo_ms) & (F.col("ts") < hi_ms)).where(utc_day("ts").isin(days))
+
+    def lacking(table: str, built: DataFrame, in_range: bool = False) -> DataFrame:
+        """Distinct rows of ``built`` that the table has in no load."""
         key = [c for c in schemas.columns(schemas.WAREHOUSE_TABLES[table]) if c != "songplay_id"]
         stored = warehouse.spark.table(warehouse.name(table))
         if in_range:
             stored = stored.where((F.col("start_time") >= F.lit(lo)) & (F.col("start_time") < F.lit(hi)))
-        outside = stored.where(~F.col("load_id").isin(load_ids)).select(*key)
-        inside = (
-            stored.where(F.col("load_id").isin(load_ids))
-            .groupBy(*key)
-            .agg(F.min("load_id").alias("_keep"))
-        )
-        candidates = built.groupBy(*key).agg(F.min("_load").alias("_load"))
-
-        def same(left: DataFrame, right: DataFrame):
-            cond = None
-            for c in key:
-                term = left[c].eqNullSafe(right[c])
-                cond = term if cond is None else cond & term
-            return cond
-
-        fresh = candidates.join(outside, same(candidates, outside), "left_anti")
-        kept = fresh.join(inside, same(fresh, inside), "left").select(
-            *[fresh[c] for c in key], F.coalesce(F.col("_keep"), F.col("_load")).alias("load_id")
-        )
-        return kept
-
-    first_day = F.lit(load_ids[0])
-    fact = place(
-        "fact_songplays",
-        star.build_songplays_fact(batch_log, song_catalog).withColumn("_load", day_load("start_time")),
-        in_range=True,
-    )
-    first_id = warehouse.next_songplay_id(excluding_loads=load_ids)
-    numbered = star.assign_songplay_ids(fact, first_id=first_id)
-    warehouse.write_partitions(
-        "fact_songplays", numbered.withColumn("load_id", day_load("start_time"))
-    )
-    users = star.plays(batch_log).where(F.col("user_id").isNotNull()).select(
-        "user_id", "first_name", "last_name", "gender", "level", day_load_from_ts().alias("_load")
-    )
-    for table, built, in_range in [
-        ("dim_users", users, False),
-        ("dim_songs", star.build_song_dim(song_catalog).withColumn("_load", first_day), False),
-        ("dim_artists", star.build_artist_dim(song_catalog).withColumn("_load", first_day), False),
-        (
-            "dim_time",
-            star.build_time_dim(batch_log).withColumn("_load", day_load("start_time")),
-            True,
-        ),
-    ]:
-        # The new rows are computed from the table being written, so they
-        # are materialised first; Spark never overwrites what it reads.
-        warehouse.write_partitions(table, cut_lineage(place(table, built, in_range)))
-    return load_ids
-
-
-def day_load_from_ts() -> F.Column:
-    """Load id of the UTC day of ``ts``."""
-    return F.concat(F.lit("day-"), F.date_format(utc_day("ts"), "yyyy-MM-dd"))
+        new, old = built.select(*key).distinct(), stored.select(*key)
+        same = reduce(and_, [new[c].eqNullSafe(old[c]) for c in key])
+        return new.join(old, same, "left_anti")
+
+    fact = lacking("fact_songplays", star.build_songplays_fact(log, song_catalog), in_range=True)
+    numbered = star.assign_songplay_ids(fact, first_id=warehouse.next_songplay_id())
+    new_rows = {
+        "fact_songplays": numbered,
+        "dim_users": lacking("dim_users", star.build_user_dim(log)),
+        "dim_songs": lacking("dim_songs", star.build_song_dim(song_catalog)),
+        "dim_artists": lacking("dim_artists", star.build_artist_dim(song_catalog)),
+        "dim_time": lacking("dim_time", star.build_time_dim(log), in_range=True),
+    }
+    for table, rows in new_rows.items():
+        # Computed from the table that is written, so the rows are stored first.
+        warehouse.write_load(table, cut_lineage(rows), load_id)
+    return load_id
 
 
 def play_days(app_log: DataFrame) -> list[dt.date]:

@@ -1,22 +1,14 @@
-"""Shared fixtures: one local Spark session and a DuckDB connection.
-
-``TEST_DATA_DIR`` names the folder that holds the sf0.001, sf0.01 and sf0.1
-input folders.
-"""
+"""Shared fixtures: one local Spark session and DuckDB connections."""
 
 from __future__ import annotations
 
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-SMALL = os.path.join(DATA_ROOT, "sf0.001")
-MEDIUM = os.path.join(DATA_ROOT, "sf0.01")
-INPUT_TABLES = ["app_log", "song_catalog", "log_json", "song_json"]
+from inputs import MEDIUM, SMALL, duck_for
 
 
 @pytest.fixture(scope="session")
@@ -40,14 +32,6 @@ def spark():
     session.stop()
 
 
-def duck_for(data_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for name in INPUT_TABLES:
-        path = os.path.join(data_dir, f"{name}.parquet")
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
 @pytest.fixture(scope="session")
 def duck_small():
     return duck_for(SMALL)

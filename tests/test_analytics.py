@@ -10,7 +10,7 @@ import os
 
 import pytest
 from compare import assert_same_rows
-from conftest import DATA_ROOT, duck_for
+from inputs import DATA_ROOT, duck_for
 
 from playmart.operators import catalog, listening, quality
 from playmart.plans import analytics_jobs as jobs

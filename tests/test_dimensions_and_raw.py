@@ -8,7 +8,7 @@ import tempfile
 
 import pytest
 from compare import assert_same_rows
-from conftest import DATA_ROOT, MEDIUM, duck_for
+from inputs import DATA_ROOT, MEDIUM, duck_for
 
 from playmart.operators import listening
 from playmart.plans import dimension_jobs, staging_jobs

@@ -11,7 +11,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
-from conftest import DATA_ROOT
+from inputs import DATA_ROOT
 
 from playmart.plans import analytics_jobs as jobs
 from playmart.plans import star_jobs

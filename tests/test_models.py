@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
-from conftest import DATA_ROOT
+from inputs import DATA_ROOT
 
 from playmart.operators import models
 from playmart.plans import analytics_jobs as jobs

@@ -6,7 +6,7 @@ import os
 
 import pytest
 from compare import rows_of_spark
-from conftest import DATA_ROOT
+from inputs import DATA_ROOT
 from pyspark.sql import functions as F
 
 from playmart.operators.sequences import time_bucket, with_previous, with_run_start

@@ -6,7 +6,7 @@ import math
 import os
 
 import pytest
-from conftest import DATA_ROOT, duck_for
+from inputs import DATA_ROOT, duck_for
 
 from playmart.operators import sketches
 from playmart.plans import analytics_jobs as jobs

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 from compare import assert_same_rows, rows_of_duck, rows_of_spark
-from conftest import MEDIUM, SMALL
+from inputs import MEDIUM, SMALL
 
 from playmart.operators import reports, star
 from playmart.plans import star_jobs

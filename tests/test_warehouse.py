@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 from compare import assert_same_rows, rows_of_duck, rows_of_spark
-from conftest import SMALL
+from inputs import SMALL
 
 from playmart.operators import quality, star
 from playmart.plans import warehouse as wh
@@ -87,11 +87,29 @@ def test_resume_after_interruption(spark, expected):
     # A half-finished rewrite of a table the journal does not list yet.
     load_id = w.unfinished_load()
     w.write_load("dim_users", star.build_user_dim(log).limit(3), load_id)
-    wh.run_etl(w, log, cat)
+    wh.run_etl(w, log, cat, load_id)
     assert _counts(w.row_counts()) == expected
     assert w.unfinished_load() is None
 
 
+def test_new_input_after_a_stopped_load_is_stored(spark):
+    w = jobs.fresh_warehouse(spark)
+    log, cat = tables.app_log(spark, SMALL), tables.song_catalog(spark, SMALL)
+    w.record("stopped", wh.STARTED)
+    wh.run_etl(w, log.limit(25), cat)
+    assert w.read("staging_events").count() == 25
+
+
+def test_smaller_delivery_of_a_day_removes_nothing(spark):
+    w = jobs.fresh_warehouse(spark)
+    log, cat = tables.app_log(spark, SMALL), tables.song_catalog(spark, SMALL)
+    day = wh.play_days(log)[3]
+    wh.load_day(w, log, cat, day)
+    stored = {t: rows_of_spark(w.read(t)) for t in wh.STAR_TABLES}
+    wh.load_day(w, log.where("user_id % 2 = 0"), cat.limit(10), day)
+    assert {t: rows_of_spark(w.read(t)) for t in wh.STAR_TABLES} == stored
+
+
 def test_daily_loads_are_idempotent(spark, expected):
     w = jobs.fresh_warehouse(spark)
     log, cat = tables.app_log(spark, SMALL), tables.song_catalog(spark, SMALL)
