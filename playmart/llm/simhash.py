@@ -33,7 +33,7 @@ from playmart.session import cut_lineage
 
 PARTS = 3
 #: Fingerprints that a shard has at least, on average, and those that one side of a cell may have.
-SHARD_SIZE, CELL_SIDE = 2_000, 8_000
+SHARD_SIZE, CELL_SIDE = 2_000, 40_000
 
 
 def fingerprint(text: str | None, shingle_words: int = 4, seed: int = 42) -> int:
