@@ -126,7 +126,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with the logarithm of the longest one. Nulls are not nodes.
     """
     swapped = F.col("dst").alias("src"), F.col("src").alias("dst")
-    edges = edges.select("src", "dst").where("src != dst")
+    edges = cut_lineage(edges.select("src", "dst").where("src != dst"))
     stars, before = cut_lineage(edges.union(edges.select(*swapped)).where("src > dst").distinct()), None
     while True:
         mark = stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
