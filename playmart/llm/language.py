@@ -25,7 +25,7 @@ from playmart.session import cut_lineage
 
 LONGEST = 4
 WORDS = re.compile(r"[^\W\d_]+")
-#: Unknown words whose scores a worker keeps; beyond that it starts afresh.
+#: Words whose scores a worker keeps; beyond that it starts afresh.
 KEPT_WORDS = 300_000
 
 
@@ -58,6 +58,20 @@ def language_counts(texts: DataFrame) -> DataFrame:
     return counted.groupBy("lang", "size", "gram").agg(F.sum("n").alias("n"))
 
 
+class _Rows(dict):
+    """Words met so far, each with the row of ``table`` that has its log frequencies."""
+
+    def __init__(self, model: LanguageModel) -> None:
+        self.model, self.table = model, np.zeros((1024, len(model.languages)))
+
+    def __missing__(self, word: str) -> int:
+        row = self[word] = len(self)
+        if row == len(self.table):
+            self.table = np.concatenate([self.table, np.zeros_like(self.table)])
+        self.table[row] = self.model.word(word)
+        return row
+
+
 class LanguageModel:
     """Log frequencies of words and n-grams per language."""
 
@@ -73,32 +87,27 @@ class LanguageModel:
             entry = self.known[size].setdefault(gram, floor[size].copy())
             entry[place[lang]] = np.log(n / totals[lang, size])
         self.floor = floor[1]
-        self.unknown: dict[str, np.ndarray] = {}
+        self.seen = _Rows(self)
 
     def word(self, word: str) -> np.ndarray:
         """Log frequency of a word in each language."""
-        found = self.known[0].get(word)
-        if found is None:
-            found = self.unknown.get(word)
-        if found is None:
-            found = self.floor
-            for size in range(LONGEST, 0, -1):
-                parts = [self.known[size][g] for g in grams(word, size) if g in self.known[size]]
-                if parts:
-                    found = np.mean(parts, axis=0)
-                    break
-            if len(self.unknown) >= KEPT_WORDS:
-                self.unknown.clear()
-            self.unknown[word] = found
-        return found
+        if word in self.known[0]:
+            return self.known[0][word]
+        for size in range(LONGEST, 0, -1):
+            parts = [self.known[size][g] for g in grams(word, size) if g in self.known[size]]
+            if parts:
+                return sum(parts) / len(parts)
+        return self.floor
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language of a text and its score."""
-        words = Counter(WORDS.findall((text or "").lower()))
+        words = WORDS.findall((text or "").lower())
         if not words or not self.languages:
             return "und", 0.0
-        scores = np.array([self.word(w) for w in words])
-        mean = np.array(list(words.values()), float) @ scores / words.total()
+        if len(self.seen) > KEPT_WORDS:
+            self.seen.clear()
+        rows = np.fromiter(map(self.seen.__getitem__, words), np.int64, len(words))
+        mean = self.seen.table[rows].mean(axis=0)
         chance = np.exp(mean - mean.max())
         best = int(chance.argmax())
         return self.languages[best], float(chance[best] / chance.sum())

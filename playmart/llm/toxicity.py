@@ -4,7 +4,8 @@ A model's probability of a word is its discounted share of the class's texts
 plus a part of the shared backoff. As is usual for Kneser-Ney smoothing, the
 backoff counts in how many contexts a word occurs, not how often; here the
 contexts are the two classes. A word seen in one class only is thus unlikely
-in the other, while words too rare to tell look alike in both.
+in the other. Words too rare to tell are left to the backoff, which both models
+share, and so are no evidence either way.
 
 A text's evidence is the difference of its log-likelihoods under both models
 per word. A logistic curve turns it into a score from 0 to 1; the curve is
@@ -20,7 +21,6 @@ texts, every score is 0.
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -36,6 +36,8 @@ from playmart.llm.frames import broadcast_if_small, free_name
 from playmart.session import cut_lineage
 
 DISCOUNT = 0.75
+#: A word in fewer labelled texts is left to the backoff.
+MIN_TEXTS = 5
 WORDS = re.compile(r"[^\W\d_]+")
 
 
@@ -68,21 +70,21 @@ def class_counts(texts: DataFrame) -> DataFrame:
     return counted.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
 
 
-def word_weights(counts: DataFrame, min_share: float) -> tuple[dict[str, float], float]:
-    """Log-likelihood ratio of each kept word, and that of all other words."""
+def word_weights(counts: DataFrame, min_share: float) -> dict[str, float]:
+    """Log-likelihood ratio of each kept word."""
     counts = cut_lineage(counts)
     classes = ("toxic", "ordinary")
     seen = sum((F.col(c) > 0).cast("long") for c in classes)
     sums = counts.agg(*[F.sum(c).alias(c) for c in classes], F.sum(seen).alias("contexts")).first()
     if not sums["toxic"] or not sums["ordinary"]:
-        return {}, 0.0
-    own = {c: F.when(F.col(c) >= min_share * sums[c], (F.col(c) - DISCOUNT) / sums[c]).otherwise(0.0) for c in classes}
+        return {}
+    common = F.col("toxic") + F.col("ordinary") >= MIN_TEXTS
+    own = {c: F.when(common & (F.col(c) >= min_share * sums[c]), (F.col(c) - DISCOUNT) / sums[c]).otherwise(0.0) for c in classes}
     left = counts.agg(*[(1 - F.sum(own[c])).alias(c) for c in classes]).first()
     chance = {c: own[c] + left[c] * seen / sums["contexts"] for c in classes}
     kept = counts.where((own["toxic"] > 0) | (own["ordinary"] > 0))
     rows = kept.select("word", F.log(chance["toxic"] / chance["ordinary"]).alias("weight")).toArrow()
-    weights = dict(zip(rows.column(0).to_pylist(), rows.column(1).to_pylist()))
-    return weights, math.log(left["toxic"] / left["ordinary"])
+    return dict(zip(rows.column(0).to_pylist(), rows.column(1).to_pylist()))
 
 
 def fit_curve(evidence: np.ndarray, label: np.ndarray) -> tuple[float, float]:
@@ -103,10 +105,9 @@ def fit_curve(evidence: np.ndarray, label: np.ndarray) -> tuple[float, float]:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Each kept word's log-likelihood ratio, that of other words, and the curve from evidence to score."""
+    """Each kept word's log-likelihood ratio, and the curve from evidence to score."""
 
     weights: dict[str, float]
-    other: float
     curve: tuple[float, float] = (1.0, 0.0)
 
 
@@ -115,12 +116,12 @@ def _evidence(rows: DataFrame, model: ToxicityModel, columns: list[str], text: s
     shared = rows.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weight, other = shared.value.weights.get, shared.value.other
+        weight = shared.value.weights.get
         for batch in batches:
             found = []
             for value in batch.column(len(columns)):
                 words = WORDS.findall((value.as_py() or "").lower())
-                found.append(sum(map(weight, words, repeat(other))) / max(1, len(words)))
+                found.append(sum(map(weight, words, repeat(0.0))) / max(1, len(words)))
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found, pa.float64())], [*columns, name])
 
     fields = StructType([*[rows.schema[c] for c in columns], StructField(name, DoubleType())])
@@ -149,15 +150,15 @@ def learn_toxicity(
         broadcast_if_small(known), F.col("id") == F.col("labelled")
     )
     part = fold(F.col("labelled"))
-    weights, other = word_weights(class_counts(texts.where(part > 1)), min_share)
+    weights = word_weights(class_counts(texts.where(part > 1)), min_share)
     if not weights:
         return None
     fresh = known.where(part == 1).count()
     share = int((1 << 20) * min(1.0, curve_texts / max(1, fresh)))
     sample = texts.where((part == 1) & (F.pmod(F.xxhash64("labelled"), F.lit(1 << 20)) < share))
-    rows = _evidence(sample, ToxicityModel(weights, other), ["label"], "text", "evidence").toArrow()
+    rows = _evidence(sample, ToxicityModel(weights), ["label"], "text", "evidence").toArrow()
     evidence, label_of = (rows.column(c).to_numpy() for c in ("evidence", "label"))
-    return ToxicityModel(weights, other, fit_curve(evidence, label_of))
+    return ToxicityModel(weights, fit_curve(evidence, label_of))
 
 
 def score_texts(
