@@ -6,6 +6,7 @@ import os
 
 import numpy as np
 from inputs import DATA_ROOT
+from pyspark.sql import functions as F
 
 from playmart.operators import models
 from playmart.plans import analytics_jobs as jobs
@@ -63,3 +64,10 @@ def test_recommendations_are_unheard_catalog_songs(spark):
     assert all(sorted(v) == list(range(1, len(v) + 1)) and len(v) == 10 for v in per_user.values())
     listeners = {u for u, _ in heard}
     assert set(per_user) == listeners
+
+
+def test_every_listener_now_on_free_has_a_propensity(spark):
+    scored = {r["user_id"] for r in jobs.upgrade_propensity(spark, D).collect()}
+    latest = tables.app_log(spark, D).where("user_id is not null").groupBy("user_id").agg(F.max_by("level", "ts").alias("level"))
+    now_free = {r["user_id"] for r in latest.where("level = 'free'").collect()}
+    assert now_free and now_free <= scored
