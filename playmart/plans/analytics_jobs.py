@@ -7,9 +7,11 @@ returns the operator's DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from playmart.operators import catalog, graph, listening, models, quality, sketches, star
-from playmart.sources import tables
+from playmart.operators import catalog, charts, concurrency, flat, graph, listening, models, quality, sketches, star
+from playmart.session import scratch_dir
+from playmart.sources import raw_json, tables
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,3 +171,30 @@ def song_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listener_region_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return listening.listener_region_rollup(_log(spark, data_dir))
+
+
+def peak_concurrent_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return concurrency.peak_concurrent_plays(_log(spark, data_dir))
+
+
+def raw_log_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return raw_json.key_drift(tables.log_lines(spark, data_dir))
+
+
+def build_flat_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the wide song-play table and read it back."""
+    out = scratch_dir(spark, "flat_songplays")
+    flat.flat_songplays(_log(spark, data_dir), _cat(spark, data_dir)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def compact_upsert_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold the chart's upserts: the older half of the batches first, the later ones into the result."""
+    upserts = tables.read_table(spark, data_dir, "chart_upserts").select(*charts.CHART_COLUMNS)
+    middle = upserts.agg(F.floor((F.min("batch_id") + F.max("batch_id")) / 2)).first()[0]
+    older = F.col("batch_id") <= F.lit(middle)
+    out = scratch_dir(spark, "chart")
+    charts.newest_upserts(upserts.where(older)).write.parquet(f"{out}/first")
+    folded = spark.read.parquet(f"{out}/first").unionByName(upserts.where(~older))
+    charts.newest_upserts(folded).write.parquet(f"{out}/second")
+    return spark.read.parquet(f"{out}/second")

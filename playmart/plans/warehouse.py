@@ -318,6 +318,49 @@ def run_reports(warehouse: Warehouse) -> DataFrame:
     return out
 
 
+def erase_listeners(warehouse: Warehouse, listeners: DataFrame) -> DataFrame:
+    """Erase every row about some listeners (column ``user_id``) from the seven tables.
+
+    Their events, plays and user rows go, and the seconds in which no other play
+    began. Rows without a user stay, as do all song and artist rows, and
+    remaining plays keep their ids. Only loads that hold such rows are written
+    again, each whole, so no stored file keeps the erased rows. Returns per
+    table ``rows_erased`` and ``rows_left``.
+    """
+    before = warehouse.row_counts().select("table_name", F.col("row_count").alias("rows_before"))
+    before = cut_lineage(before)
+    ids = cut_lineage(listeners.where("user_id IS NOT NULL").select("user_id").distinct())
+
+    def rewrite(table: str, key: str, gone: DataFrame) -> None:
+        stored = warehouse.spark.table(warehouse.name(table))
+        loads = [r[0] for r in stored.join(gone, key, "left_semi").select("load_id").distinct().collect()]
+        for load_id in loads:
+            # Read from the partition that is written, so the rows are stored first.
+            kept = warehouse.read_load(table, load_id).join(gone, key, "left_anti")
+            warehouse.write_load(table, cut_lineage(kept), load_id)
+
+    for table in ("staging_events", "fact_songplays", "dim_users"):
+        rewrite(table, "user_id", ids)
+    seconds = warehouse.read("dim_time").select("start_time").distinct()
+    unused = seconds.join(warehouse.read("fact_songplays"), "start_time", "left_anti")
+    rewrite("dim_time", "start_time", cut_lineage(unused))
+    return warehouse.row_counts().join(before, "table_name").select(
+        "table_name", (F.col("rows_before") - F.col("row_count")).alias("rows_erased"), F.col("row_count").alias("rows_left")
+    )
+
+
+# DuckDB statement of the rows erased and left when cancelled listeners are erased after one load.
+ERASE_CANCELLED_SQL = f"""
+WITH kept_log AS (
+  SELECT * FROM app_log WHERE user_id IS NULL OR user_id NOT IN (
+    SELECT user_id FROM app_log WHERE page = 'Cancellation Confirmation' AND user_id IS NOT NULL)
+)
+SELECT table_name, b.row_count - a.row_count AS rows_erased, a.row_count AS rows_left
+FROM ({ONE_LOAD_ROW_COUNTS_SQL}) b
+JOIN ({ONE_LOAD_ROW_COUNTS_SQL.replace("app_log", "kept_log")}) a USING (table_name)
+"""
+
+
 def load_day(
     warehouse: Warehouse, app_log: DataFrame, song_catalog: DataFrame, day: dt.date
 ) -> str:

@@ -13,7 +13,7 @@ import duckdb
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
 SMALL = os.path.join(DATA_ROOT, "sf0.001")
 MEDIUM = os.path.join(DATA_ROOT, "sf0.01")
-INPUT_TABLES = ["app_log", "song_catalog", "log_json", "song_json"]
+INPUT_TABLES = ["app_log", "song_catalog", "log_json", "song_json", "chart_upserts"]
 
 
 def duck_for(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -12,7 +12,7 @@ import pytest
 from compare import assert_same_rows
 from inputs import DATA_ROOT, duck_for
 
-from playmart.operators import catalog, listening, quality
+from playmart.operators import catalog, charts, concurrency, flat, listening, quality
 from playmart.plans import analytics_jobs as jobs
 
 CASES = [
@@ -41,6 +41,9 @@ CASES = [
     (jobs.unmatched_play_pairs, quality.UNMATCHED_PLAY_PAIRS_SQL),
     (jobs.normalized_catalog_match, quality.NORMALIZED_CATALOG_MATCH_SQL),
     (jobs.play_length_mismatch, quality.PLAY_LENGTH_MISMATCH_SQL),
+    (jobs.peak_concurrent_plays, concurrency.PEAK_CONCURRENT_PLAYS_SQL),
+    (jobs.compact_upsert_log, charts.COMPACT_UPSERT_LOG_SQL),
+    (jobs.build_flat_songplays, flat.FLAT_SONGPLAYS_SQL),
     (jobs.listener_region_rollup, listening.LISTENER_REGION_ROLLUP_SQL),
 ]
 

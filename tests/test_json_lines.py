@@ -49,3 +49,18 @@ def test_strict_rows_parse_each_line_once(spark):
 def test_times_before_the_epoch_are_truncated_towards_it(spark):
     found = spark.range(-1, 0).select(start_time("id").cast("string")).first()[0]
     assert found == "1970-01-01 00:00:00"
+
+
+def test_key_drift_counts_types_and_missing_keys(spark):
+    # Lines made up for the test: another spelling, a list, a broken line and two values on one line.
+    lines = ['{"ts":1,"Level":"free"}', '{"ts":"2","level":null}', '{"ts":[3],"level":"paid"}', '{"ts":4', '{"ts":5} {"ts":6}', "[7]"]
+    rows = [(f"log_data/2025/12/0{i + 1}/a.json", i + 1, line) for i, line in enumerate(lines)]
+    found = raw_json.key_drift(spark.createDataFrame(rows, "file_path string, line_no long, line string")).collect()
+    counts = {(r["key"], r["json_type"]): (r["known"], r["lines"], r["first_day"].day) for r in found}
+    assert counts["ts", "number"] == (True, 1, 1)
+    assert counts["ts", "string"] == (True, 1, 2)
+    assert counts["ts", "array"] == (True, 1, 3)
+    assert counts["Level", "string"] == (False, 1, 1)
+    assert counts["level", "missing"] == (True, 1, 1)
+    assert counts["level", "null"] == (True, 1, 2)
+    assert counts["song", "missing"] == (True, 3, 1)

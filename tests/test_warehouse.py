@@ -140,3 +140,17 @@ def test_dedupe_event_log(spark, duck_small):
 
 def test_scratch_dirs_are_unique(spark):
     assert scratch_dir(spark, "x") != scratch_dir(spark, "x")
+
+
+def test_erasing_again_erases_nothing_and_ids_stay(spark):
+    w = jobs.loaded_warehouse(spark, SMALL)
+    ids = w.read("fact_songplays").select("songplay_id", "user_id").collect()
+    gone = {r["user_id"] for r in ids if r["user_id"]}
+    gone = set(sorted(gone)[:3])
+    listeners = spark.createDataFrame([(u,) for u in gone], "user_id long")
+    first = {r["table_name"]: r["rows_erased"] for r in wh.erase_listeners(w, listeners).collect()}
+    assert first["fact_songplays"] and first["staging_events"] and not first["dim_songs"]
+    assert {tuple(r) for r in w.read("fact_songplays").select("songplay_id", "user_id").collect()} == {
+        tuple(r) for r in ids if r["user_id"] not in gone
+    }
+    assert not any(r["rows_erased"] for r in wh.erase_listeners(w, listeners).collect())
