@@ -1,19 +1,21 @@
 """Score texts for toxicity with two Kneser-Ney word models, one of toxic and one of ordinary texts.
 
-A model's probability of a word is its discounted share of the class's texts
-plus a part of the shared backoff. As is usual for Kneser-Ney smoothing, the
-backoff counts in how many contexts a word occurs, not how often; here the
-contexts are the two classes. A word seen in one class only is thus unlikely
-in the other. Words too rare to tell are left to the backoff, which both models
-share, and so are no evidence either way.
+As is usual for Kneser-Ney smoothing, a word counts by the contexts it occurs
+in, not by how often it occurs. Its context is the eight words before its first
+place in a text, so copies of a text, and a word that one text repeats, count
+once. A class's probability of a word is its discounted share of the class's
+counts plus a part of the backoff, the counts of both classes together.
+
+A word that does not tell the classes apart is scored by its longest beginning
+that does, so inflected forms count by their stem. If there is none, the word is
+left to the backoff that both models share, and is no evidence either way.
 
 A text's evidence is the difference of its log-likelihoods under both models
 per word. A logistic curve turns it into a score from 0 to 1; the curve is
 fitted on labelled texts that the models have not seen.
 
-A word counts once for each text. Only words that make up ``min_share`` of a
-class's counts get a weight of their own, so a model has at most 1 / min_share
-words per class, however large the corpus. Words are lower-case runs of
+Only words and stems that make up ``min_share`` of all counts get a weight, so
+the model is bounded however large the corpus. Words are lower-case runs of
 letters. A text without words has no evidence either way. Null labels are left
 out; if a document has several labels, the highest counts. If a class has no
 texts, every score is 0.
@@ -22,13 +24,12 @@ texts, every score is 0.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -36,8 +37,15 @@ from playmart.llm.frames import broadcast_if_small, free_name
 from playmart.session import cut_lineage
 
 DISCOUNT = 0.75
-#: A word in fewer labelled texts is left to the backoff.
-MIN_TEXTS = 5
+CONTEXT_WORDS = 8
+#: A word or stem in fewer contexts is left to the backoff.
+MIN_CONTEXTS = 5
+#: Standard deviations from an even spread, and log-likelihood ratio, that tell the classes apart.
+MIN_DEVIATION, MIN_WEIGHT = 4.0, 0.7
+#: Characters of the shortest and the longest stem.
+STEM = range(4, 13)
+#: Words whose weights a worker keeps; beyond that it starts afresh.
+KEPT_WORDS = 300_000
 WORDS = re.compile(r"[^\W\d_]+")
 
 
@@ -47,43 +55,52 @@ def fold(doc_id: Column) -> Column:
 
 
 def class_counts(texts: DataFrame) -> DataFrame:
-    """In how many texts of each class a word occurs: (word, toxic, ordinary), from (text, label)."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: tuple[Counter, Counter] = Counter(), Counter()
-
-        def flush() -> pa.RecordBatch:
-            words = list(found[0].keys() | found[1].keys())
-            columns = [pa.array(words, pa.string()), *(pa.array([found[c][w] for w in words], pa.int64()) for c in (1, 0))]
-            found[0].clear()
-            found[1].clear()
-            return pa.RecordBatch.from_arrays(columns, ["word", "toxic", "ordinary"])
+    """In how many contexts of each class a word occurs: (word, toxic, ordinary), from (text, label)."""
 
+    def seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, label in zip(batch.column(0), batch.column(1).to_pylist()):
-                found[label].update(set(WORDS.findall((text.as_py() or "").lower())))
-                if len(found[0]) + len(found[1]) > 500_000:
-                    yield flush()
-        yield flush()
-
-    counted = texts.select("text", "label").mapInArrow(count, "word string, toxic long, ordinary long")
-    return counted.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+                words = WORDS.findall((text.as_py() or "").lower())
+                # The last place written for a word is its first one.
+                first = dict(zip(reversed(words), range(len(words) - 1, -1, -1)))
+                contexts = [xxhash.xxh3_64_intdigest(" ".join(words[max(0, i - CONTEXT_WORDS) : i])) for i in first.values()]
+                columns = [
+                    pa.array(first.keys(), pa.string()),
+                    pa.array(np.array(contexts, np.uint64).view(np.int64)),
+                    pa.array(np.full(len(first), label, np.int32)),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["word", "context", "label"])
+
+    found = texts.select("text", "label").mapInArrow(seen, "word string, context long, label int").distinct()
+    toxic = F.sum("label")
+    return found.groupBy("word").agg(toxic.alias("toxic"), (F.count(F.lit(1)) - toxic).alias("ordinary"))
 
 
 def word_weights(counts: DataFrame, min_share: float) -> dict[str, float]:
-    """Log-likelihood ratio of each kept word."""
+    """Log-likelihood ratio of each word, with a blank at its end, and each stem that tells the classes apart."""
     counts = cut_lineage(counts)
     classes = ("toxic", "ordinary")
-    seen = sum((F.col(c) > 0).cast("long") for c in classes)
-    sums = counts.agg(*[F.sum(c).alias(c) for c in classes], F.sum(seen).alias("contexts")).first()
+    sums = counts.agg(
+        *[F.sum(c).alias(c) for c in classes], *[F.count_if(F.col(c) > 0).alias(f"{c}_words") for c in classes]
+    ).first()
     if not sums["toxic"] or not sums["ordinary"]:
         return {}
-    common = F.col("toxic") + F.col("ordinary") >= MIN_TEXTS
-    own = {c: F.when(common & (F.col(c) >= min_share * sums[c]), (F.col(c) - DISCOUNT) / sums[c]).otherwise(0.0) for c in classes}
-    left = counts.agg(*[(1 - F.sum(own[c])).alias(c) for c in classes]).first()
-    chance = {c: own[c] + left[c] * seen / sums["contexts"] for c in classes}
-    kept = counts.where((own["toxic"] > 0) | (own["ordinary"] > 0))
-    rows = kept.select("word", F.log(chance["toxic"] / chance["ordinary"]).alias("weight")).toArrow()
+    total = sums["toxic"] + sums["ordinary"]
+    stems = F.transform(F.array(*map(F.lit, STEM)), lambda n: F.when(F.char_length("word") >= n, F.left("word", n)))
+    units = F.array_append(F.array_compact(stems), F.concat("word", F.lit(" ")))
+    counts = counts.select(F.explode(units).alias("unit"), *classes).groupBy("unit").agg(*[F.sum(c).alias(c) for c in classes])
+
+    both = F.col("toxic") + F.col("ordinary")
+    even = sums["toxic"] / total
+    deviation = F.abs(F.col("toxic") - both * even) / F.sqrt(both * even * (1 - even) + 0.5)
+
+    def chance(c: str) -> Column:
+        backoff = DISCOUNT * sums[f"{c}_words"] / sums[c]
+        return F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) / sums[c] + backoff * both / total
+
+    weight = F.log(chance("toxic") / chance("ordinary"))
+    kept = counts.where((both >= max(MIN_CONTEXTS, min_share * total)) & (deviation >= MIN_DEVIATION))
+    rows = kept.select("unit", weight.alias("weight")).where(F.abs("weight") >= MIN_WEIGHT).toArrow()
     return dict(zip(rows.column(0).to_pylist(), rows.column(1).to_pylist()))
 
 
@@ -105,23 +122,31 @@ def fit_curve(evidence: np.ndarray, label: np.ndarray) -> tuple[float, float]:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Each kept word's log-likelihood ratio, and the curve from evidence to score."""
+    """The log-likelihood ratios of words and stems, and the curve from evidence to score."""
 
     weights: dict[str, float]
     curve: tuple[float, float] = (1.0, 0.0)
 
+    def weight(self, word: str) -> float:
+        """The weight of the word, or else of its longest stem that has one, or 0."""
+        stems = (word[:n] for n in reversed(STEM) if n <= len(word))
+        return next((self.weights[u] for u in (f"{word} ", *stems) if u in self.weights), 0.0)
+
 
 def _evidence(rows: DataFrame, model: ToxicityModel, columns: list[str], text: str, name: str) -> DataFrame:
     """The ``columns`` of ``rows``, and the evidence of their text as ``name``."""
     shared = rows.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weight = shared.value.weights.get
+        known: dict[str, float] = {}
         for batch in batches:
             found = []
             for value in batch.column(len(columns)):
                 words = WORDS.findall((value.as_py() or "").lower())
-                found.append(sum(map(weight, words, repeat(0.0))) / max(1, len(words)))
+                if len(known) > KEPT_WORDS:
+                    known.clear()
+                known.update((w, shared.value.weight(w)) for w in set(words).difference(known))
+                found.append(sum(map(known.__getitem__, words)) / max(1, len(words)))
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found, pa.float64())], [*columns, name])
 
     fields = StructType([*[rows.schema[c] for c in columns], StructField(name, DoubleType())])
@@ -134,7 +159,7 @@ def learn_toxicity(
     doc_id: str = "doc_id",
     text: str = "text",
     label: str = "toxic",
-    min_share: float = 5e-6,
+    min_share: float = 1e-6,
     curve_texts: int = 20_000,
 ) -> ToxicityModel | None:
     """Models from the labelled documents outside fold 0; none if a class has no texts.

@@ -141,6 +141,20 @@ def test_toxicity_and_language_are_learned(spark, documents, nothing):
     assert empty.predict("word") == ("und", 0.0)
 
 
+def test_toxic_stems_count_in_new_forms_and_copies_count_once(spark):
+    # Words made up for this test; every toxic text inflects the stem in its own way.
+    made = [(i, f"{sentence(i, 20)} {f'vrokk{sentence(-i, 1)}' if i % 3 == 0 else ''}", int(i % 3 == 0)) for i in range(400)]
+    # One text labelled toxic by mistake, copied many times.
+    made += [(i, "quiet zebras wander home", 1) for i in range(400, 440)]
+    table = spark.createDataFrame(made, "doc_id long, text string, toxic int")
+    model = toxicity.learn_toxicity(table.drop("toxic"), table.select("doc_id", "toxic"))
+    assert model.weight("vrokkandere") > 1
+    assert model.weight("zebras") == model.weight("vro") == 0
+    fresh = [(i % 2, f"{sentence(1000 + i, 20)} {'vrokkander' if i % 2 else ''}") for i in range(50)]
+    scored = toxicity.score_texts(spark.createDataFrame(fresh, "toxic int, text string"), model, ["toxic"]).collect()
+    assert all((r["score"] >= 0.5) == bool(r["toxic"]) for r in scored)
+
+
 def test_shards_have_gapless_slots_and_few_records_move(spark, documents, nothing):
     placed = sharding.assign_shards(documents.withColumn("SHARD", F.lit("old")), "doc_id", [1.0, 2.0, 1.0]).collect()
     slots = {}
