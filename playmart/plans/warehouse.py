@@ -21,7 +21,7 @@ from collections.abc import Callable
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart import schemas
@@ -134,6 +134,22 @@ class Warehouse:
         self.write_load(table, df, load_id)
         return load_id
 
+    def remove(self, table: str, gone: DataFrame) -> None:
+        """Remove the rows of ``table`` that equal a row of ``gone`` in all its columns; NULL equals NULL.
+
+        Only loads that hold such rows are written again, each whole. ``gone``
+        must not be computed from the table; store or checkpoint it first.
+        """
+
+        def same(rows: DataFrame) -> Column:
+            return reduce(and_, [rows[c].eqNullSafe(gone[c]) for c in gone.columns])
+
+        stored = self.spark.table(self.name(table))
+        for (load_id,) in stored.join(gone, same(stored), "left_semi").select("load_id").distinct().collect():
+            rows = self.read_load(table, load_id)
+            # Read from the partition that is written, so the rows are stored first.
+            self.write_load(table, cut_lineage(rows.join(gone, same(rows), "left_anti")), load_id)
+
     def next_songplay_id(self, excluding_load: str | None = None) -> int:
         """One more than the largest stored songplay_id (0 when none), other loads only."""
         fact = self.spark.table(self.name("fact_songplays"))
@@ -331,19 +347,11 @@ def erase_listeners(warehouse: Warehouse, listeners: DataFrame) -> DataFrame:
     before = cut_lineage(before)
     ids = cut_lineage(listeners.where("user_id IS NOT NULL").select("user_id").distinct())
 
-    def rewrite(table: str, key: str, gone: DataFrame) -> None:
-        stored = warehouse.spark.table(warehouse.name(table))
-        loads = [r[0] for r in stored.join(gone, key, "left_semi").select("load_id").distinct().collect()]
-        for load_id in loads:
-            # Read from the partition that is written, so the rows are stored first.
-            kept = warehouse.read_load(table, load_id).join(gone, key, "left_anti")
-            warehouse.write_load(table, cut_lineage(kept), load_id)
-
     for table in ("staging_events", "fact_songplays", "dim_users"):
-        rewrite(table, "user_id", ids)
+        warehouse.remove(table, ids)
     seconds = warehouse.read("dim_time").select("start_time").distinct()
     unused = seconds.join(warehouse.read("fact_songplays"), "start_time", "left_anti")
-    rewrite("dim_time", "start_time", cut_lineage(unused))
+    warehouse.remove("dim_time", cut_lineage(unused))
     return warehouse.row_counts().join(before, "table_name").select(
         "table_name", (F.col("rows_before") - F.col("row_count")).alias("rows_erased"), F.col("row_count").alias("rows_left")
     )
@@ -411,6 +419,34 @@ def load_days(
     return load_id
 
 
+def refresh_star(warehouse: Warehouse) -> str:
+    """Bring the star tables up to all rows staged so far, whatever load staged them. Returns the load id.
+
+    Plays whose song was not in the catalog when they were loaded take the ids
+    that a later delivery brings; their rows without ids go, unless another
+    play still yields them. Rows that stay keep their songplay_id, and a second
+    call changes nothing. A stopped call is finished by the next one.
+    """
+    events, songs = warehouse.read("staging_events"), warehouse.read("staging_songs")
+    load_id = f"refresh-{new_load_id()}"
+    wanted = cut_lineage(star.build_songplays_fact(events, songs))
+    stored = warehouse.read("fact_songplays").select(*wanted.columns)
+    lacking, outdated = cut_lineage(wanted.subtract(stored)), cut_lineage(stored.subtract(wanted))
+    numbered = star.assign_songplay_ids(lacking, first_id=warehouse.next_songplay_id())
+    warehouse.write_load("fact_songplays", numbered, load_id)
+    warehouse.remove("fact_songplays", outdated)
+    dimensions = {
+        "dim_users": star.build_user_dim(events),
+        "dim_songs": star.build_song_dim(songs),
+        "dim_artists": star.build_artist_dim(songs),
+        "dim_time": star.build_time_dim(events),
+    }
+    for table, rows in dimensions.items():
+        rows = rows.select(*schemas.columns(warehouse.schema(table)))
+        warehouse.write_load(table, cut_lineage(rows.subtract(warehouse.read(table))), load_id)
+    return load_id
+
+
 def play_days(app_log: DataFrame) -> list[dt.date]:
     """The UTC days that hold at least one play, ascending (one small row per day)."""
     rows = (

@@ -64,3 +64,20 @@ def test_key_drift_counts_types_and_missing_keys(spark):
     assert counts["level", "missing"] == (True, 1, 1)
     assert counts["level", "null"] == (True, 1, 2)
     assert counts["song", "missing"] == (True, 3, 1)
+
+
+def test_path_list_reads_nested_lines(spark):
+    # Lines made up for this test, the good ones also as they would come without nesting.
+    plain = [line for line, _ in LINES if not line.startswith('{"userId":1},')]
+    keys = [raw_json.camel_case(c) for c in schemas.columns(schemas.EVENT_LOG)]
+    nested = raw_json.parse_event_lines(
+        _lines(spark, [f'{{"event":{line}}}' for line in plain]), [f"$.event.{key}" for key in keys]
+    )
+    flat = raw_json.parse_event_lines(_lines(spark, plain))
+    columns = ["line_no", "_reason"]
+    assert nested.select(*columns).collect() == flat.select(*columns).collect()
+    good = [*schemas.columns(schemas.EVENT_LOG), "line_no"]
+    assert nested.where("_reason IS NULL").select(good).collect() == flat.where("_reason IS NULL").select(good).collect()
+    with pytest.raises(ValueError, match="2 JSON paths"):
+        raw_json.parse_event_lines(_lines(spark, plain), ["$.a", "$.b"])
+    assert raw_json.common_parent(["$.a.b", "$.a['c'].d"]) == "$.a"

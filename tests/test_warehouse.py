@@ -154,3 +154,29 @@ def test_erasing_again_erases_nothing_and_ids_stay(spark):
         tuple(r) for r in ids if r["user_id"] not in gone
     }
     assert not any(r["rows_erased"] for r in wh.erase_listeners(w, listeners).collect())
+
+
+def test_late_catalog_gives_earlier_plays_their_songs(spark):
+    log, catalog = tables.app_log(spark, SMALL), tables.song_catalog(spark, SMALL)
+    early, late = catalog.where("song_id < 'SOM'"), catalog.where("song_id >= 'SOM'")
+
+    def contents(w):
+        return {t: sorted(map(str, w.read(t).drop("songplay_id").collect())) for t in wh.STAR_TABLES}
+
+    def delivered(*deliveries):
+        w = jobs.fresh_warehouse(spark)
+        for events, songs in deliveries:
+            w.append("staging_events", events)
+            w.append("staging_songs", songs)
+            wh.refresh_star(w)
+        return w
+
+    w = delivered((log.where("ts % 3 = 0"), early), (log.where("ts % 3 > 0"), late))
+    found = contents(w)
+    assert found["fact_songplays"] == sorted(map(str, star.build_songplays_fact(log, catalog).collect()))
+    assert found["dim_songs"] == sorted(map(str, star.build_song_dim(catalog).collect()))
+    ids = w.read("fact_songplays").select("songplay_id")
+    assert ids.distinct().count() == ids.count()
+    # The other order ends in the same tables, and a repeated delivery adds nothing.
+    w = delivered((log, late), (log.limit(0), early), (log, late))
+    assert contents(w) == found
