@@ -161,7 +161,7 @@ def upgrade_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listener_taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.listener_taste_clusters(_log(spark, data_dir))
+    return models.listener_taste_clusters(_log(spark, data_dir), _cat(spark, data_dir))
 
 
 def song_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

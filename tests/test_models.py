@@ -37,18 +37,32 @@ def test_upgrade_propensity_ranks_upgraders_higher(spark):
 def test_taste_clusters_assign_nearest_center(spark):
     log = tables.app_log(spark, D)
     got = {r[0]: r[1] for r in jobs.listener_taste_clusters(spark, D).collect()}
-    vectors = {r[0]: r[1].toArray() for r in models.artist_taste_vectors(log.where("page = 'NextSong'")).collect()}
+    tastes = models.artist_taste_vectors(log.where("page = 'NextSong'"), tables.song_catalog(spark, D))
+    vectors = {r[0]: r[1].toArray() for r in tastes.collect()}
+    width = len(next(iter(vectors.values())))
     assert set(got) == set(vectors)
     k = max(got.values()) + 1
     # Cosine k-means: members of a cluster are closer to their centroid direction than to others'.
     unit = {u: v / np.linalg.norm(v) for u, v in vectors.items()}
-    centers = np.array([np.mean([unit[u] for u in got if got[u] == c] or [np.zeros(models.TASTE_DIMENSIONS)], axis=0) for c in range(k)])
+    centers = np.array([np.mean([unit[u] for u in got if got[u] == c] or [np.zeros(width)], axis=0) for c in range(k)])
     norms = np.linalg.norm(centers, axis=1, keepdims=True)
     centers = np.divide(centers, norms, out=np.zeros_like(centers), where=norms > 0)
     agree = sum(int(np.argmax(centers @ unit[u]) == got[u]) for u in got)
     assert agree / len(got) > 0.9
 
 
+def test_name_variants_of_an_artist_are_one_taste(spark):
+    # Plays and artists made up for this test.
+    plays = [(1, "Ada"), (1, "ADA feat. Bo"), (1, "Cy"), (2, "ada "), (2, "Bo"), (None, "Cy"), (3, None)]
+    catalog = [("Ada", "A1"), ("Ada feat. Bo", "A1"), ("Bo", "B1")]
+    tastes = models.artist_taste_vectors(
+        spark.createDataFrame(plays, "user_id long, artist string"),
+        spark.createDataFrame(catalog, "artist_name string, artist_id string"),
+    )
+    found = {r[0]: sorted(r[1].toArray()) for r in tastes.collect()}
+    assert found == {1: [0, 1, 2], 2: [0, 1, 1]}
+
+
 def test_recommendations_are_unheard_catalog_songs(spark):
     recs = jobs.song_recommendations(spark, D)
     fact = star_jobs.build_songplays_fact(spark, D).where("song_id is not null and user_id is not null")
