@@ -182,6 +182,17 @@ def test_benchmark_questions_are_found_with_other_values(spark, documents, nothi
     assert decontaminate.find_benchmark(nothing, table).count() == 0
 
 
+def test_benchmark_questions_are_found_when_some_values_disagree(spark):
+    # Questions and texts made up for this test.
+    asked = f"{sentence(1, 30)} sold 12 eggs {sentence(2, 30)} for 12 coins {sentence(3, 30)} with 7 spoons {sentence(4, 30)}"
+    changes = [("12 coins", "13 coins"), ("7", "12"), ("12 eggs", "3 eggs"), ("sold", "lent")]
+    texts = [asked.replace(*change) for change in changes]
+    texts += [asked.replace("12 eggs", "3 eggs").replace("12 coins", "4 coins"), sentence(2, 30)]
+    rows = spark.createDataFrame(enumerate(texts), "doc_id long, text string")
+    found = decontaminate.find_benchmark(rows, spark.createDataFrame([(1, asked)], "item_id long, text string"))
+    assert {(r["doc_id"], r["reworded"]) for r in found.collect()} == {(0, True), (1, True), (2, True), (3, False), (4, True)}
+
+
 def test_mix_meets_its_targets(documents, nothing):
     taken = mixing.taken_words(documents, block_words=16, shards=5).collect()
     assert len(taken) == documents.count()
