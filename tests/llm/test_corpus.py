@@ -193,6 +193,18 @@ def test_benchmark_questions_are_found_when_some_values_disagree(spark):
     assert {(r["doc_id"], r["reworded"]) for r in found.collect()} == {(0, True), (1, True), (2, True), (3, False), (4, True)}
 
 
+def test_benchmark_questions_are_found_in_any_case_and_line_breaks(spark):
+    # Questions and texts made up for this test; the second question is hardly anything but slots.
+    asked = f"{sentence(1, 8)} to Berlin {sentence(2, 7)} with Clara {sentence(3, 8)} for 12 coins"
+    names = "so Anna and Bruno and Clara met 3 Poles, 4 Danes and 12 Finns"
+    texts = [asked.lower(), asked.upper(), asked.replace(" ", "\n"), asked.replace(" ", "  "), asked.lower().replace("12", "15")]
+    texts += [asked.replace("Berlin", "Paris").replace(" ", "\n "), names.upper(), sentence(2, 7), names.replace("and", "or")]
+    rows = spark.createDataFrame(enumerate(texts), "doc_id long, text string")
+    found = decontaminate.find_benchmark(rows, spark.createDataFrame([(1, asked), (2, names)], "item_id long, text string"))
+    wanted = {(i, 1, i > 3) for i in range(6)} | {(6, 2, False)}
+    assert {(r["doc_id"], r["item_id"], r["reworded"]) for r in found.collect()} == wanted
+
+
 def test_mix_meets_its_targets(documents, nothing):
     taken = mixing.taken_words(documents, block_words=16, shards=5).collect()
     assert len(taken) == documents.count()
