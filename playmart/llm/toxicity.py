@@ -14,8 +14,9 @@ A text's evidence is the difference of its log-likelihoods under both models
 per word. A logistic curve turns it into a score from 0 to 1; the curve is
 fitted on labelled texts that the models have not seen.
 
-Only words and stems that make up ``min_share`` of all counts get a weight, so
-the model is bounded however large the corpus. Words are lower-case runs of
+The same few contexts are enough for a weight however large the corpus, so the
+model grows with it. Weights too many for a broadcast stay a table, which is
+joined to the words of the texts. Words are lower-case runs of
 letters. A text without words has no evidence either way. Null labels are left
 out; if a document has several labels, the highest counts. If a class has no
 texts, every score is 0.
@@ -24,6 +25,7 @@ texts, every score is 0.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -33,7 +35,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from playmart.llm.frames import broadcast_if_small, free_name
+from playmart.llm.frames import BROADCAST_ROWS, broadcast_if_small, free_name
 from playmart.session import cut_lineage
 
 DISCOUNT = 0.75
@@ -76,8 +78,17 @@ def class_counts(texts: DataFrame) -> DataFrame:
     return found.groupBy("word").agg(toxic.alias("toxic"), (F.count(F.lit(1)) - toxic).alias("ordinary"))
 
 
-def word_weights(counts: DataFrame, min_share: float) -> dict[str, float]:
-    """Log-likelihood ratio of each word, with a blank at its end, and each stem that tells the classes apart."""
+def _units() -> Column:
+    """The stems of ``word``, shortest first, and the word itself with a blank at its end."""
+    stems = F.transform(F.array(*map(F.lit, STEM)), lambda n: F.when(F.char_length("word") >= n, F.left("word", n)))
+    return F.array_append(F.array_compact(stems), F.concat("word", F.lit(" ")))
+
+
+def word_weights(counts: DataFrame) -> dict[str, float] | DataFrame:
+    """Log-likelihood ratio of each word, with a blank at its end, and each stem that tells the classes apart.
+
+    More than BROADCAST_ROWS of them come as a table of (unit, weight).
+    """
     counts = cut_lineage(counts)
     classes = ("toxic", "ordinary")
     sums = counts.agg(
@@ -86,9 +97,7 @@ def word_weights(counts: DataFrame, min_share: float) -> dict[str, float]:
     if not sums["toxic"] or not sums["ordinary"]:
         return {}
     total = sums["toxic"] + sums["ordinary"]
-    stems = F.transform(F.array(*map(F.lit, STEM)), lambda n: F.when(F.char_length("word") >= n, F.left("word", n)))
-    units = F.array_append(F.array_compact(stems), F.concat("word", F.lit(" ")))
-    counts = counts.select(F.explode(units).alias("unit"), *classes).groupBy("unit").agg(*[F.sum(c).alias(c) for c in classes])
+    counts = counts.select(F.explode(_units()).alias("unit"), *classes).groupBy("unit").agg(*[F.sum(c).alias(c) for c in classes])
 
     both = F.col("toxic") + F.col("ordinary")
     even = sums["toxic"] / total
@@ -99,8 +108,11 @@ def word_weights(counts: DataFrame, min_share: float) -> dict[str, float]:
         return F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) / sums[c] + backoff * both / total
 
     weight = F.log(chance("toxic") / chance("ordinary"))
-    kept = counts.where((both >= max(MIN_CONTEXTS, min_share * total)) & (deviation >= MIN_DEVIATION))
-    rows = kept.select("unit", weight.alias("weight")).where(F.abs("weight") >= MIN_WEIGHT).toArrow()
+    kept = counts.where((both >= MIN_CONTEXTS) & (deviation >= MIN_DEVIATION))
+    weights = cut_lineage(kept.select("unit", weight.alias("weight")).where(F.abs("weight") >= MIN_WEIGHT))
+    if weights.count() > BROADCAST_ROWS:
+        return weights
+    rows = weights.toArrow()
     return dict(zip(rows.column(0).to_pylist(), rows.column(1).to_pylist()))
 
 
@@ -124,7 +136,7 @@ def fit_curve(evidence: np.ndarray, label: np.ndarray) -> tuple[float, float]:
 class ToxicityModel:
     """The log-likelihood ratios of words and stems, and the curve from evidence to score."""
 
-    weights: dict[str, float]
+    weights: dict[str, float] | DataFrame
     curve: tuple[float, float] = (1.0, 0.0)
 
     def weight(self, word: str) -> float:
@@ -133,8 +145,36 @@ class ToxicityModel:
         return next((self.weights[u] for u in (f"{word} ", *stems) if u in self.weights), 0.0)
 
 
+def _joined_evidence(rows: DataFrame, weights: DataFrame, columns: list[str], text: str, name: str) -> DataFrame:
+    """As ``_evidence``, with the weights as a table. Equal texts have equal evidence, so it is joined by text."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, value in zip(batch.column(0), batch.column(1)):
+                words = WORDS.findall(value.as_py().lower())
+                counts = Counter(words)
+                shares = [n / len(words) for n in counts.values()]
+                keys = pa.array([key.as_py()] * len(counts), pa.string())
+                yield pa.RecordBatch.from_arrays([keys, pa.array(counts, pa.string()), pa.array(shares, pa.float64())], ["key", "word", "share"])
+
+    key = F.sha2(F.col(text), 256)
+    texts = rows.where(F.col(text).isNotNull()).select(key.alias("key"), F.col(text).alias("text")).dropDuplicates(["key"])
+    words = texts.mapInArrow(split, "key string, word string, share double")
+    known = (
+        words.select("word").distinct().select("word", F.posexplode(_units()).alias("rank", "unit"))
+        .join(weights, "unit").groupBy("word").agg(F.max_by("weight", "rank").alias("weight"))
+    )
+    found = words.join(known, "word").groupBy("key").agg(F.sum(F.col("share") * F.col("weight")).alias("evidence"))
+    joined = rows.select(*columns, key.alias(free_name(rows, "text_key")))
+    return joined.join(found, joined[joined.columns[-1]] == found["key"], "left").select(
+        *[joined[c] for c in columns], F.coalesce(found["evidence"], F.lit(0.0)).alias(name)
+    )
+
+
 def _evidence(rows: DataFrame, model: ToxicityModel, columns: list[str], text: str, name: str) -> DataFrame:
     """The ``columns`` of ``rows``, and the evidence of their text as ``name``."""
+    if isinstance(model.weights, DataFrame):
+        return _joined_evidence(rows, model.weights, columns, text, name)
     shared = rows.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,7 +199,6 @@ def learn_toxicity(
     doc_id: str = "doc_id",
     text: str = "text",
     label: str = "toxic",
-    min_share: float = 1e-6,
     curve_texts: int = 20_000,
 ) -> ToxicityModel | None:
     """Models from the labelled documents outside fold 0; none if a class has no texts.
@@ -175,8 +214,8 @@ def learn_toxicity(
         broadcast_if_small(known), F.col("id") == F.col("labelled")
     )
     part = fold(F.col("labelled"))
-    weights = word_weights(class_counts(texts.where(part > 1)), min_share)
-    if not weights:
+    weights = word_weights(class_counts(texts.where(part > 1)))
+    if isinstance(weights, dict) and not weights:
         return None
     fresh = known.where(part == 1).count()
     share = int((1 << 20) * min(1.0, curve_texts / max(1, fresh)))

@@ -155,6 +155,24 @@ def test_toxic_stems_count_in_new_forms_and_copies_count_once(spark):
     assert all((r["score"] >= 0.5) == bool(r["toxic"]) for r in scored)
 
 
+def test_rare_toxic_words_count_in_large_tables_and_weights_may_be_a_table(spark, documents, monkeypatch):
+    # Counts and words made up for this test: 900 contexts among a billion.
+    counts = spark.createDataFrame([("vrokk", 900, 0), ("some", 10**8, 9 * 10**8)], "word string, toxic long, ordinary long")
+    assert toxicity.word_weights(counts)["vrokk "] > 1
+
+    made = [(i, f"{sentence(i, 20)} {'Vrokkan vrokk' if i % 3 == 0 else ''}", int(i % 3 == 0)) for i in range(400)]
+    table = spark.createDataFrame(made, "doc_id long, text string, toxic int")
+
+    def scores():
+        model = toxicity.learn_toxicity(table.drop("toxic"), table.select("doc_id", "toxic"))
+        scored = [toxicity.score_texts(rows, model, ["doc_id"]).collect() for rows in (table, documents)]
+        return [sorted((r["doc_id"] or 0, round(r["score"], 6)) for r in rows) for rows in scored]
+
+    small = scores()
+    monkeypatch.setattr(toxicity, "BROADCAST_ROWS", 0)
+    assert scores() == small
+
+
 def test_shards_have_gapless_slots_and_few_records_move(spark, documents, nothing):
     placed = sharding.assign_shards(documents.withColumn("SHARD", F.lit("old")), "doc_id", [1.0, 2.0, 1.0]).collect()
     slots = {}
