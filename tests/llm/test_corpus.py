@@ -55,6 +55,22 @@ def test_licences_are_found_and_others_are_not(spark, documents, nothing):
     assert licenses.scan_licenses(nothing, templates).count() == 0
 
 
+def test_sibling_licences_are_told_apart(spark):
+    gnu = "you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation"
+    notices = {
+        "GPL-2.0": f"This program is free software; {gnu.format('General Public License')}; either version 2 of the License, or later",
+        "LGPL-3.0": f"This library is free software: {gnu.format('Lesser General Public License')}, either version 3 of the License",
+        "AGPL-3.0": f"This program is free software: {gnu.format('Affero General Public License')}, either version 3 of the License",
+        "GPL-3.0": f"This program is free software: {gnu.format('General Public License')}, either version 3 of the License",
+        "ISC": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    }
+    short = "This work is licensed under the GNU General Public License, version"
+    rows = [*notices.items(), ("GPL-2.0 GPL-3.0", f"{short} 2. {sentence(1)} {short} 3.")]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id string, text string"), licenses.template_table(spark))
+    assert {(r["doc_id"], r["license"]) for r in found.collect()} == {(names, n) for names, _ in rows for n in names.split()}
+
+
 def test_token_counts_of_all_prefixes(spark, documents, rows, nothing):
     from tokenizers import Tokenizer
 
