@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
+
+from playmart.session import cut_lineage
 
 #: Rows up to which a joined side counts as small. At a few dozen bytes a row
 #: this stays far below an executor's memory.
@@ -33,3 +35,28 @@ def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
 def document_key(doc_id: str, text: str) -> Column:
     """64 bits that equal rows of a document table share, and other rows do not."""
     return F.xxhash64(F.col(doc_id).cast("string"), F.col(text))
+
+
+def rank_rows(df: DataFrame, group: str, order: list[str | Column], rank: str = "rank", size: str = "size") -> DataFrame:
+    """``df`` with the place of each row in its group, from 0, as ``rank``, and the rows of the group as ``size``.
+
+    Rows are sorted by range over the cluster and stored; only one number per
+    partition and two per group are worked out apart. Equal rows may swap places.
+    """
+    link, part, at = (free_name(df, name) for name in ("link", "part", "at"))
+    stored = cut_lineage(
+        df.repartitionByRange(group, *order)
+        .sortWithinPartitions(group, *order)
+        .withColumn(link, F.monotonically_increasing_id())
+    ).withColumn(part, F.shiftright(link, 33))
+    before = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = stored.groupBy(part).agg(F.count(F.lit(1)).alias("n"))
+    # One row per partition.
+    offsets = F.broadcast(offsets.select(part, F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset")))
+    placed = stored.join(offsets, part).withColumn(at, F.col("offset") + F.col(link).bitwiseAND((1 << 33) - 1))
+    groups = cut_lineage(
+        placed.groupBy(F.col(group).alias("of")).agg(F.min(at).alias("start"), F.count(F.lit(1)).alias("rows"))
+    )
+    groups = broadcast_if_small(groups)
+    found = placed.join(groups, placed[group].eqNullSafe(groups["of"]))
+    return found.select(*[placed[c] for c in df.columns], (F.col(at) - F.col("start")).alias(rank), F.col("rows").alias(size))

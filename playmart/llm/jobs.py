@@ -10,7 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from playmart.llm import (
-    decontaminate, language, licenses, line_dedup, mixing, neighbours, sharding, simhash, token_counts, toxicity,
+    decontaminate, language, licenses, line_dedup, manifest, mixing, neighbours, passages, phrases, sharding, simhash,
+    token_counts, toxicity,
 )
 from playmart.sources.tables import read_table
 
@@ -91,3 +92,34 @@ def drop_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     kept = line_dedup.drop_repeated_lines(documents, line_dedup.index_by_files(documents))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def drop_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that one with a smaller id holds, as a digest."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    kept = passages.drop_repeated_passages(documents)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def prove_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proofs that documents belong to the table, tried on copies of which a third have lost their capitals."""
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    text = F.col("text")
+    lowered = F.translate(text, line_dedup.UPPER, line_dedup.LOWER)
+    changed = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0, F.lit(False))
+    rows = read_table(spark, data_dir, "documents").select(
+        "doc_id", "lang",
+        manifest.row_digest(*fields, text).alias("leaf"),
+        F.when(changed, manifest.row_digest(*fields, lowered)).alias("copy"),
+    )
+    proved = manifest.build_manifest(rows, "lang", "doc_id", "leaf")
+    folded = proved.withColumn("folded_root", manifest.fold(F.coalesce("copy", "leaf"), F.col("path")))
+    return folded.select(
+        "doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("path")).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def mine_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"))
