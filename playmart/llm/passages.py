@@ -31,8 +31,8 @@ from playmart.llm.frames import free_name, put_column
 #: Odd factor of the rolling hash, modulo two to the power of 64.
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 #: Words a worker hashes at once, and hashes it remembers.
-SLICE_WORDS = 2_000_000
-KEPT_WORDS = 1_000_000
+SLICE_WORDS = 1_000_000
+KEPT_WORDS = 300_000
 #: Text bytes that give one bucket: about four million windows.
 BUCKET_BYTES = 24 << 20
 
@@ -142,32 +142,27 @@ def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def _answer(table: pa.Table) -> pa.Table:
-    """The windows of one bucket that a document with a smaller id has too, per document."""
+    """The windows of one bucket that a document with a smaller id has too, each with the document."""
     ids = pc.list_flatten(table["ids"]).combine_chunks()
     sizes = pc.list_flatten(table["sizes"]).to_numpy()
-    hashes = np.frombuffer(b"".join(table["hashes"].to_pylist()), np.uint64)
     asked = ~np.repeat(table["settled"].to_numpy(), pc.list_value_length(table["ids"]).to_numpy())
-    rank = pc.rank(ids, sort_keys="ascending", tiebreaker="dense").to_numpy().astype(np.int64)
-    pair = np.repeat(np.arange(len(ids)), sizes)
-    repeated = ~asked[pair]
-    at = np.flatnonzero(asked[pair])
-    at = at[np.lexsort((rank[pair[at]], hashes[at]))]
+    hashes = np.frombuffer(b"".join(table["hashes"].to_pylist()), np.uint64)
+    document = np.repeat(np.arange(len(ids), dtype=np.int32), sizes)
+    rank = pc.rank(ids, sort_keys="ascending", tiebreaker="dense").to_numpy().astype(np.int32)
+    repeated = ~asked[document]
+    at = np.flatnonzero(asked[document])
     if len(at):
+        at = at[np.lexsort((rank[document[at]], hashes[at]))]
         starts = _runs(hashes[at])
-        first = np.repeat(starts, np.diff(np.append(starts, len(at))))
-        repeated[at] = rank[pair[at]] > rank[pair[at[first]]]
-    rows = np.flatnonzero(repeated)
-    found = _runs(pair[rows]) if len(rows) else rows
-    ends = pa.py_buffer((np.append(found, len(rows)) * 8).astype(np.int32).tobytes())
-    data = pa.py_buffer(hashes[rows].tobytes())
-    lists = pa.BinaryArray.from_buffers(pa.binary(), len(found), [None, ends, data])
-    return pa.table({"id": ids.take(pa.array(pair[rows[found]])), "hashes": lists})
+        first = np.repeat(rank[document[at[starts]]], np.diff(np.append(starts, len(at))))
+        repeated[at] = rank[document[at]] > first
+    return pa.table({"id": ids.take(pa.array(document[repeated])), "hash": hashes[repeated].view(np.int64)})
 
 
 def repeated_windows(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = 13) -> DataFrame:
     """(id, hashes): hashes of the windows that each document repeats from one with a smaller id.
 
-    Documents that repeat nothing have no row. ``hashes`` is a list of packed 64-bit numbers.
+    Documents that repeat nothing have no row.
     """
     size = documents.agg(F.sum(F.octet_length(text))).first()[0] or 0
     kind = documents.schema[doc_id].dataType.simpleString()
@@ -178,9 +173,9 @@ def repeated_windows(documents: DataFrame, doc_id: str = "doc_id", text: str = "
             f"bucket int, settled boolean, ids array<{kind}>, sizes array<int>, hashes binary",
         )
         .groupBy("bucket")
-        .applyInArrow(_answer, f"id {kind}, hashes binary")
+        .applyInArrow(_answer, f"id {kind}, hash long")
         .groupBy("id")
-        .agg(F.collect_list("hashes").alias("hashes"))
+        .agg(F.collect_list("hash").alias("hashes"))
     )
 
 
@@ -196,11 +191,11 @@ def drop_repeated_passages(
     @F.arrow_udf("text string, n_words long, n_removed long, removed array<struct<first:int,last:int>>")
     def cut(texts: pa.Array, repeated: pa.Array) -> pa.Array:
         known, rows = _WordHashes(), []
-        for value, lists in zip(texts, repeated):
+        for value, found in zip(texts, repeated):
             words = (value.as_py() or b"").split()
             keep, spans = np.ones(len(words), bool), []
-            if lists.is_valid:
-                gone = np.frombuffer(b"".join(lists.as_py()), np.uint64)
+            if found.is_valid:
+                gone = found.values.to_numpy().view(np.uint64)
                 starts = np.flatnonzero(np.isin(window_hashes(known.of(words), window), gone))
                 # Windows that overlap or touch are one passage.
                 breaks = np.flatnonzero(np.diff(starts) > window) + 1
