@@ -100,39 +100,44 @@ def tile_counts(left: np.ndarray, right: np.ndarray, side: int = TILE) -> tuple[
     return np.concatenate([*pairs, codes]), np.concatenate([*counts, found])
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Chunk, language and codes of one row after the other, and its lists if it has any, as arrays."""
+    for batch in batches:
+        for i in range(len(batch)):
+            chunk, lang, codes, *lists = (c[i] for c in batch.columns)
+            arrays = [x.values.to_numpy() if x.is_valid else np.zeros(0, np.int64) for x in lists]
+            yield chunk.as_py(), lang.as_py(), np.frombuffer(codes.as_buffer(), np.int32), *arrays
+
+
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each pair of neighbours occurs in each chunk."""
-    for batch in batches:
-        for chunk, lang, codes in zip(*(c.to_pylist() for c in batch.columns)):
-            ranks = np.frombuffer(codes, np.int32).astype(np.int64)
-            both = np.flatnonzero((ranks[:-1] > 0) & (ranks[1:] > 0))
-            pairs, counts = tile_counts(ranks[both], ranks[both + 1])
-            n = len(pairs)
-            columns = [pa.array([chunk] * n, pa.int64()), pa.array([lang] * n, pa.string()), pa.array(pairs), pa.array(counts)]
-            yield pa.RecordBatch.from_arrays(columns, ["chunk", "lang", "item", "n"])
+    for chunk, lang, ranks in _rows(batches):
+        both = np.flatnonzero((ranks[:-1] > 0) & (ranks[1:] > 0))
+        pairs, counts = tile_counts(ranks[both].astype(np.int64), ranks[both + 1].astype(np.int64))
+        n = len(pairs)
+        columns = [pa.array(np.full(n, chunk)), pa.array([lang], pa.string()).take(pa.array(np.zeros(n, np.int32))), pa.array(pairs), pa.array(counts)]
+        yield pa.RecordBatch.from_arrays(columns, ["chunk", "lang", "item", "n"])
 
 
 def _replace_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Chunks with the ranks of words in place of their numbers, 0 for rare ones."""
-    for batch in batches:
-        for chunk, lang, codes, items, ranks in zip(*(c.to_pylist() for c in batch.columns)):
-            numbers = np.frombuffer(codes, np.int32)
-            table = np.zeros(numbers.max(initial=0) + 1, np.int32)
-            table[np.array(items or [], np.int64)] = ranks or []
-            yield _chunk_row(chunk, lang, table[numbers])
+    for chunk, lang, numbers, items, ranks in _rows(batches):
+        table = np.zeros(numbers.max(initial=0) + 1, np.int32)
+        table[items] = ranks
+        yield _chunk_row(chunk, lang, table[numbers])
 
 
 def _replace_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Chunks with the ranks of frequent pairs where their first part was, 0 elsewhere."""
-    for batch in batches:
-        for chunk, lang, codes, items, ranks in zip(*(c.to_pylist() for c in batch.columns)):
-            old = np.append(np.frombuffer(codes, np.int32), 0).astype(np.int64)
-            pairs = old[:-1] << 32 | old[1:]
-            items, ranks = np.array(items or [0], np.int64), np.array(ranks or [0], np.int32)
+    for chunk, lang, old, items, ranks in _rows(batches):
+        new = np.zeros(len(old), np.int32)
+        both = np.flatnonzero((old[:-1] > 0) & (old[1:] > 0)) if len(items) else []
+        if len(both):
+            pairs = old[both].astype(np.int64) << 32 | old[both + 1]
             order = np.argsort(items)
-            at = np.minimum(np.searchsorted(items[order], pairs), len(items) - 1)
-            known = (items[order][at] == pairs) & (old[:-1] > 0) & (old[1:] > 0)
-            yield _chunk_row(chunk, lang, np.where(known, ranks[order][at], 0).astype(np.int32))
+            at = order[np.minimum(np.searchsorted(items, pairs, sorter=order), len(items) - 1)]
+            new[both] = np.where(items[at] == pairs, ranks[at], 0)
+        yield _chunk_row(chunk, lang, new)
 
 
 def _chunk_row(chunk: int, lang: str, codes: np.ndarray) -> pa.RecordBatch:
