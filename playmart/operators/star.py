@@ -13,7 +13,7 @@ views named ``app_log`` and ``song_catalog``; the tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart import schemas
@@ -139,40 +139,21 @@ FROM (SELECT DISTINCT make_timestamp((ts // 1000) * 1000000) AS start_time
       FROM app_log WHERE page = 'NextSong')
 """
 
-_POSITION_BITS = 33
+#: Ids are dealt to the tasks of a write in turn; no Spark stage has this many.
+_TASKS = 1 << 20
 
 
 def assign_songplay_ids(fact: DataFrame, first_id: int = 0) -> DataFrame:
-    """Give every fact row a unique, dense surrogate id starting at ``first_id``.
+    """Give every fact row a unique surrogate id of at least ``first_id``.
 
-    The rows are first materialised in the checkpoint folder so that their
-    partitioning is fixed and a retried task renumbers exactly the same
-    rows. Each row's id is then ``first_id`` + the row count of all earlier
-    partitions + its position in its own partition. Only one small row per
-    partition (its size) is combined on one task; nothing else moves.
+    The n-th row of a task takes the n-th number of that task, so rows are
+    numbered while they are written, without a pass of their own. A retried task
+    reuses its numbers. Ids leave gaps, and another evaluation may deal them
+    anew: write the result, then read the ids from there.
     """
-    from playmart.session import cut_lineage
-
-    rows = cut_lineage(fact.select(*schemas.FACT_KEY_COLUMNS))
-    tagged = rows.withColumn("_m", F.monotonically_increasing_id())
-    tagged = tagged.select(
-        "*",
-        F.shiftright("_m", _POSITION_BITS).alias("_part"),
-        F.col("_m").bitwiseAND((1 << _POSITION_BITS) - 1).alias("_pos"),
-    )
-    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_part",
-        F.coalesce(
-            F.sum("_n").over(
-                Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("_offset"),
-    )
-    # One row per partition of ``rows``: bounded by the partition count.
-    numbered = tagged.join(F.broadcast(offsets), "_part")
-    return numbered.select(
-        (F.lit(first_id).cast("bigint") + F.col("_offset") + F.col("_pos")).alias("songplay_id"),
-        *schemas.FACT_KEY_COLUMNS,
+    at = F.monotonically_increasing_id()
+    task, place = F.shiftright(at, 33), at.bitwiseAND((1 << 33) - 1)
+    number = F.when(task < _TASKS, F.lit(first_id).cast("bigint") + place * _TASKS + task).otherwise(
+        F.raise_error("too many tasks to number song plays").cast("bigint")
     )
+    return fact.select(number.alias("songplay_id"), *schemas.FACT_KEY_COLUMNS)

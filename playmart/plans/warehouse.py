@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from playmart import schemas
 from playmart.functions.time import utc_day
 from playmart.operators import reports, star
-from playmart.session import cut_lineage
+from playmart.session import cut_lineage, temporary_copy
 
 STAR_TABLES = ["fact_songplays", "dim_users", "dim_songs", "dim_artists", "dim_time"]
 STAGING_TABLES = ["staging_events", "staging_songs"]
@@ -111,8 +111,11 @@ class Warehouse:
             .select(*schemas.columns(self.schema(table)))
         )
 
-    def write_load(self, table: str, df: DataFrame, load_id: str) -> None:
-        """Replace the rows ``load_id`` holds in ``table`` with ``df`` (columns by name)."""
+    def write_load(self, table: str, df: DataFrame, load_id: str, new: bool = False) -> None:
+        """Replace the rows ``load_id`` holds in ``table`` with ``df`` (columns by name).
+
+        A ``new`` load has none yet; only its rows may be computed from the table itself.
+        """
         cols = schemas.columns(self.schema(table))
         view = f"_pm_{uuid.uuid4().hex[:12]}"
         # The view and the insert use the frame's own session (a streaming
@@ -122,7 +125,7 @@ class Warehouse:
         try:
             col_list = ", ".join(f"`{c}`" for c in cols)
             session.sql(
-                f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION (load_id = '{load_id}') "
+                f"INSERT {'INTO' if new else 'OVERWRITE'} TABLE {self.name(table)} PARTITION (load_id = '{load_id}') "
                 f"SELECT {col_list} FROM `{view}`"
             )
         finally:
@@ -148,7 +151,8 @@ class Warehouse:
         for (load_id,) in stored.join(gone, same(stored), "left_semi").select("load_id").distinct().collect():
             rows = self.read_load(table, load_id)
             # Read from the partition that is written, so the rows are stored first.
-            self.write_load(table, cut_lineage(rows.join(gone, same(rows), "left_anti")), load_id)
+            with temporary_copy(rows.join(gone, same(rows), "left_anti")) as kept:
+                self.write_load(table, kept, load_id)
 
     def next_songplay_id(self, excluding_load: str | None = None) -> int:
         """One more than the largest stored songplay_id (0 when none), other loads only."""
@@ -339,24 +343,37 @@ def erase_listeners(warehouse: Warehouse, listeners: DataFrame) -> DataFrame:
 
     Their events, plays and user rows go, and the seconds in which no other play
     began. Rows without a user stay, as do all song and artist rows, and
-    remaining plays keep their ids. Only loads that hold such rows are written
-    again, each whole, so no stored file keeps the erased rows. Returns per
-    table ``rows_erased`` and ``rows_left``.
+    remaining plays keep their ids. Quarantined event lines go too if they name
+    an erased listener, or are so broken that they may be about anybody. Only
+    loads that hold such rows are written again, each whole, so no stored file
+    keeps the erased rows. Returns per table ``rows_erased`` and ``rows_left``.
     """
     before = warehouse.row_counts().select("table_name", F.col("row_count").alias("rows_before"))
     before = cut_lineage(before)
-    ids = cut_lineage(listeners.where("user_id IS NOT NULL").select("user_id").distinct())
-
-    for table in ("staging_events", "fact_songplays", "dim_users"):
-        warehouse.remove(table, ids)
+    with temporary_copy(listeners.where("user_id IS NOT NULL").select("user_id").distinct()) as ids:
+        for table in ("staging_events", "fact_songplays", "dim_users"):
+            warehouse.remove(table, ids)
+        with temporary_copy(_lines_about(warehouse.read("quarantine_event_lines"), ids)) as lines:
+            warehouse.remove("quarantine_event_lines", lines)
     seconds = warehouse.read("dim_time").select("start_time").distinct()
-    unused = seconds.join(warehouse.read("fact_songplays"), "start_time", "left_anti")
-    warehouse.remove("dim_time", cut_lineage(unused))
+    with temporary_copy(seconds.join(warehouse.read("fact_songplays"), "start_time", "left_anti")) as unused:
+        warehouse.remove("dim_time", unused)
     return warehouse.row_counts().join(before, "table_name").select(
         "table_name", (F.col("rows_before") - F.col("row_count")).alias("rows_erased"), F.col("row_count").alias("rows_left")
     )
 
 
+def _lines_about(lines: DataFrame, ids: DataFrame) -> DataFrame:
+    """(file_path, line_no) of raw event lines that name a listener of ``ids`` or whose listener cannot be read."""
+    named = F.regexp_extract_all("line", F.lit(r'"userId"\s*:\s*("[^"]*"|[^",}\s]+(?=[,}\s]))'), F.lit(1))
+    users = lines.select("file_path", "line_no", F.explode_outer(named).alias("user"))
+    users = users.select("file_path", "line_no", F.btrim("user", F.lit('"')).alias("user"))
+    number = F.col("user").try_cast("decimal(38,6)")
+    unread = users.where(F.col("user").isNull() | (number.isNull() & ~F.col("user").isin("", "null")))
+    about = users.join(ids, number == F.col("user_id"), "left_semi")
+    return about.unionByName(unread).select("file_path", "line_no").distinct()
+
+
 # DuckDB statement of the rows erased and left when cancelled listeners are erased after one load.
 ERASE_CANCELLED_SQL = f"""
 WITH kept_log AS (
@@ -414,8 +431,7 @@ def load_days(
         "dim_time": lacking("dim_time", star.build_time_dim(log), in_range=True),
     }
     for table, rows in new_rows.items():
-        # Computed from the table that is written, so the rows are stored first.
-        warehouse.write_load(table, cut_lineage(rows), load_id)
+        warehouse.write_load(table, rows, load_id, new=True)
     return load_id
 
 
@@ -429,12 +445,12 @@ def refresh_star(warehouse: Warehouse) -> str:
     """
     events, songs = warehouse.read("staging_events"), warehouse.read("staging_songs")
     load_id = f"refresh-{new_load_id()}"
-    wanted = cut_lineage(star.build_songplays_fact(events, songs))
-    stored = warehouse.read("fact_songplays").select(*wanted.columns)
-    lacking, outdated = cut_lineage(wanted.subtract(stored)), cut_lineage(stored.subtract(wanted))
-    numbered = star.assign_songplay_ids(lacking, first_id=warehouse.next_songplay_id())
-    warehouse.write_load("fact_songplays", numbered, load_id)
-    warehouse.remove("fact_songplays", outdated)
+    with temporary_copy(star.build_songplays_fact(events, songs)) as wanted:
+        stored = warehouse.read("fact_songplays").select(*wanted.columns)
+        with temporary_copy(stored.subtract(wanted)) as outdated:
+            numbered = star.assign_songplay_ids(wanted.subtract(stored), first_id=warehouse.next_songplay_id())
+            warehouse.write_load("fact_songplays", numbered, load_id, new=True)
+            warehouse.remove("fact_songplays", outdated)
     dimensions = {
         "dim_users": star.build_user_dim(events),
         "dim_songs": star.build_song_dim(songs),
@@ -443,7 +459,7 @@ def refresh_star(warehouse: Warehouse) -> str:
     }
     for table, rows in dimensions.items():
         rows = rows.select(*schemas.columns(warehouse.schema(table)))
-        warehouse.write_load(table, cut_lineage(rows.subtract(warehouse.read(table))), load_id)
+        warehouse.write_load(table, rows.subtract(warehouse.read(table)), load_id, new=True)
     return load_id
 
 

@@ -9,6 +9,8 @@ reads that setting and never invents a machine-local one.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,6 +45,22 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+@contextmanager
+def temporary_copy(df: DataFrame) -> Iterator[DataFrame]:
+    """The rows of ``df``, stored while the block runs and deleted after it.
+
+    For rows about people, of which no copy may outlive its use.
+    """
+    spark = df.sparkSession
+    folder = scratch_dir(spark, "copy")
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    try:
+        df.write.parquet(folder)
+        yield spark.read.schema(df.schema).parquet(folder)
+    finally:
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def cluster_conf(total_cores: int, input_bytes: int | None = None) -> dict[str, str]:
     """Session settings for large runs of these jobs.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart import schemas
 from playmart.functions.time import start_time
+from playmart.plans import scd
 from playmart.sources import raw_json
 
 # Lines made up for this test.
@@ -38,10 +39,46 @@ def test_reasons(spark):
     assert [r["_reason"] for r in parsed.collect()] == [reason for _, reason in LINES]
 
 
+def parses(df) -> int:
+    """How often the plan parses a JSON text."""
+    return df._jdf.queryExecution().optimizedPlan().toString().lower().count("parsejson(")
+
+
+def test_filters_do_not_parse_again(spark):
+    lines = _lines(spark, ['{"ts":5}'])
+    assert parses(raw_json.late_arrival_report(lines)) == 1
+    good, bad = raw_json.split_good_bad(raw_json.parse_event_lines(lines), schemas.EVENT_LOG, ["line"])
+    assert parses(good) == parses(bad) == 1
+    assert parses(scd.new_song_records(lines)) == 1
+
+
+def test_a_large_file_is_read_by_several_tasks_with_right_line_numbers(spark, tmp_path):
+    # Lines made up for the test, of uneven length; one file ends in a line end, one does not.
+    lines = [f"{i}:" + "x" * (i * 37 % 200) for i in range(5000)]
+    (tmp_path / "a b").mkdir()
+    (tmp_path / "a b" / "large.json").write_text("\r\n".join(lines) + "\r\n", newline="")
+    (tmp_path / "small.json").write_text("one\n\nthree", newline="")
+    (tmp_path / "empty.json").write_text("")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        found = raw_json.read_line_files(spark, str(tmp_path))
+        tasks = found.select(F.spark_partition_id().alias("task"), "file_path", "line_no", "line").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    large = {r["line_no"]: r["line"] for r in tasks if r["file_path"].endswith("large.json")}
+    assert large == dict(enumerate(lines, 1))
+    assert len({r["task"] for r in tasks if r["file_path"].endswith("large.json")}) > 3
+    assert sorted(tuple(r)[1:] for r in tasks if r["file_path"] == "small.json") == [
+        ("small.json", 1, "one"), ("small.json", 2, ""), ("small.json", 3, "three"),
+    ]
+    assert not [r for r in tasks if r["file_path"] == "empty.json"]
+
+
 def test_strict_rows_parse_each_line_once(spark):
     parsed = raw_json.parse_event_lines(_lines(spark, ['{"userId":5}', "{"]))
     rows = raw_json.strict_rows(parsed, schemas.EVENT_LOG, F.col("file_path"))
-    assert rows._jdf.queryExecution().optimizedPlan().toString().count("parse_json") <= 1
+    assert parses(rows) == 1
     with pytest.raises(Exception, match="rejected malformed"):
         rows.collect()
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+from urllib.parse import urlparse
 
 import pytest
 from compare import assert_same_rows, rows_of_duck, rows_of_spark
@@ -180,3 +182,24 @@ def test_late_catalog_gives_earlier_plays_their_songs(spark):
     # The other order ends in the same tables, and a repeated delivery adds nothing.
     w = delivered((log, late), (log.limit(0), early), (log, late))
     assert contents(w) == found
+
+
+def scratch_root(spark) -> str:
+    return urlparse(spark.sparkContext.getCheckpointDir()).path
+
+
+def test_no_stored_file_keeps_an_erased_listener(spark):
+    w = jobs.loaded_warehouse(spark, SMALL)
+    # Event lines made up for the test: of listener 7, of others, and too broken to tell.
+    lines = [
+        '{"userId":"7","firstName":"Ann","itemInSession":"n/a"}', '{"userId":7.0,"ts":"x"}', '{"userId":"77","ts":"x"}',
+        '{"userId":"","ts":"x"}', '{"firstName":"Ann","user', '{"ts":1,"userId":"7', '{"userId":null,"ts":"x"}',
+    ]
+    rows = [("f", i, line, "bad_number") for i, line in enumerate(lines)]
+    w.append("quarantine_event_lines", spark.createDataFrame(rows, "file_path string, line_no long, line string, reason string"))
+    location = w.read("fact_songplays").where("user_id = 7 AND location IS NOT NULL").first()["location"]
+    folders_before = set(os.listdir(scratch_root(spark)))
+    wh.erase_listeners(w, spark.createDataFrame([(7,)], "user_id long"))
+    assert {r["line_no"] for r in w.read("quarantine_event_lines").collect()} == {2, 3, 6}
+    assert not w.read("fact_songplays").where("user_id = 7").count() and location
+    assert not [f for f in set(os.listdir(scratch_root(spark))) - folders_before if f.startswith("copy-")]
