@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.operators import catalog, charts, concurrency, flat, graph, listening, models, quality, sketches, star
+from playmart.operators import (
+    catalog, charts, concurrency, flat, graph, lifecycle, listening, models, outages, quality, royalties, sketches, star,
+)
 from playmart.session import scratch_dir
-from playmart.sources import raw_json, tables
+from playmart.sources import layout, raw_json, tables
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,3 +200,29 @@ def compact_upsert_log(spark: SparkSession, data_dir: str) -> DataFrame:
     folded = spark.read.parquet(f"{out}/first").unionByName(upserts.where(~older))
     charts.newest_upserts(folded).write.parquet(f"{out}/second")
     return spark.read.parquet(f"{out}/second")
+
+
+def artist_royalty_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    return royalties.artist_royalty_shares(_log(spark, data_dir), _cat(spark, data_dir))
+
+
+def page_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lifecycle.page_funnel(_log(spark, data_dir))
+
+
+def cancellation_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lifecycle.cancellation_survival(_log(spark, data_dir))
+
+
+def unusual_play_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outages.unusual_play_hours(_log(spark, data_dir))
+
+
+def plays_by_chart_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    upserts = tables.read_table(spark, data_dir, "chart_upserts").select(*charts.CHART_COLUMNS)
+    return charts.plays_by_chart_place(_log(spark, data_dir), upserts)
+
+
+def lookup_layout_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the event log for lookups by listener and by time, and read it back."""
+    return layout.write_lookup_layout(_log(spark, data_dir), scratch_dir(spark, "lookup_log"))

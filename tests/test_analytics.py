@@ -12,7 +12,7 @@ import pytest
 from compare import assert_same_rows
 from inputs import DATA_ROOT, duck_for
 
-from playmart.operators import catalog, charts, concurrency, flat, listening, quality
+from playmart.operators import catalog, charts, concurrency, flat, lifecycle, listening, outages, quality, royalties
 from playmart.plans import analytics_jobs as jobs
 
 CASES = [
@@ -41,6 +41,11 @@ CASES = [
     (jobs.unmatched_play_pairs, quality.UNMATCHED_PLAY_PAIRS_SQL),
     (jobs.normalized_catalog_match, quality.NORMALIZED_CATALOG_MATCH_SQL),
     (jobs.play_length_mismatch, quality.PLAY_LENGTH_MISMATCH_SQL),
+    (jobs.artist_royalty_shares, royalties.ARTIST_ROYALTY_SHARES_SQL),
+    (jobs.page_funnel, lifecycle.PAGE_FUNNEL_SQL),
+    (jobs.cancellation_survival, lifecycle.CANCELLATION_SURVIVAL_SQL),
+    (jobs.unusual_play_hours, outages.UNUSUAL_PLAY_HOURS_SQL),
+    (jobs.plays_by_chart_place, charts.PLAYS_BY_CHART_PLACE_SQL),
     (jobs.peak_concurrent_plays, concurrency.PEAK_CONCURRENT_PLAYS_SQL),
     (jobs.compact_upsert_log, charts.COMPACT_UPSERT_LOG_SQL),
     (jobs.build_flat_songplays, flat.FLAT_SONGPLAYS_SQL),
