@@ -90,7 +90,7 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that ten or more documents have, as a digest."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    kept = line_dedup.drop_repeated_lines(documents, line_dedup.index_by_files(documents))
+    kept = line_dedup.drop_repeated_lines(documents, line_dedup.index_in_batches(documents))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 

@@ -102,7 +102,7 @@ class LanguageModel:
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language of a text and its score."""
         words = WORDS.findall((text or "").lower())
-        if not words or not self.languages:
+        if not self.languages or not any(c.isalpha() for word in words for c in word):
             return "und", 0.0
         if len(self.seen) > KEPT_WORDS:
             self.seen.clear()
@@ -113,13 +113,11 @@ class LanguageModel:
         return self.languages[best], float(chance[best] / chance.sum())
 
 
-def learn_languages(
-    texts: DataFrame, sample_texts: int = 2_000, min_share: float = 2e-6
-) -> LanguageModel:
+def learn_languages(texts: DataFrame, sample_texts: int = 500) -> LanguageModel:
     """A model from (key, lang, text), fitted on about ``sample_texts`` texts of each language at most.
 
-    The sample follows a hash of ``key``. Words and n-grams below ``min_share``
-    of their language's total are left to the shorter n-grams, which bounds the model.
+    The sample follows a hash of ``key`` and bounds the model, which keeps every
+    word and n-gram of these texts.
     """
     sizes = {r["lang"]: r["n"] for r in texts.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     chosen: Column = F.lit(False)
@@ -129,8 +127,7 @@ def learn_languages(
     counts = cut_lineage(language_counts(texts.where(chosen)))
     sums = counts.groupBy("lang", "size").agg(F.sum("n").alias("total"))
     totals = {(r["lang"], r["size"]): r["total"] for r in sums.collect()}
-    kept = counts.join(F.broadcast(sums), ["lang", "size"]).where(F.col("n") >= min_share * F.col("total"))
-    rows = kept.select("lang", "size", "gram", "n").toArrow().to_pydict()
+    rows = counts.select("lang", "size", "gram", "n").toArrow().to_pydict()
     return LanguageModel(list(zip(*rows.values())), totals)
 
 

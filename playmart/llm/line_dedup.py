@@ -8,7 +8,8 @@ level has ``fanout`` runs they are compacted into one run of the next level.
 Memory and work per batch follow the batch, not the corpus.
 
 A line's key is the line without white space at its ends and with A-Z in lower
-case. Hashes have 64 bits. A null text counts as one empty line.
+case. Hashes have 64 bits. A null text counts as one empty line. Rows that are
+equal count as one document each, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from playmart.llm.frames import document_key, free_name, put_column
-from playmart.session import scratch_dir
+from playmart.llm.frames import broadcast_if_small, document_key, free_name, put_column
+from playmart.session import cut_lineage, scratch_dir
 
 WHITE_SPACE = " \t\n\x0b\f\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -112,10 +113,12 @@ def drop_repeated_lines(
     key, drop = free_name(documents, "key"), free_name(documents, "drop")
     keyed = documents.withColumn(key, document_key(doc_id, text))
     hashes = F.transform(text_lines(F.col(text)), lambda x: line_hash(x, index.min_chars))
+    # Where the repeated lines are few enough to send around, a very common one gathers nowhere.
+    repeated = broadcast_if_small(cut_lineage(index.repeated()))
     dropped = (
         keyed.select(F.col(key), F.posexplode(hashes).alias("at", "hash"))
         .where("hash IS NOT NULL")
-        .join(index.repeated(), "hash", "left_semi")
+        .join(repeated, "hash", "left_semi")
         .groupBy(key)
         .agg(F.array_sort(F.collect_set("at")).alias(drop))
     )
@@ -136,13 +139,17 @@ def drop_repeated_lines(
     return put_column(found, text, kept).drop(key, drop)
 
 
-def index_by_files(
-    documents: DataFrame, batches: int = 4, text: str = "text", **settings: int
-) -> LineIndex:
-    """A line index over a stored table, its files added in up to ``batches`` batches."""
+def index_in_batches(documents: DataFrame, batches: int = 6, doc_id: str = "doc_id", text: str = "text", fanout: int = 3) -> LineIndex:
+    """A line index over a stored table, which it takes in ``batches`` batches.
+
+    A table of many files is dealt by file, so that each is read once; otherwise
+    rows are dealt by id. Runs are compacted as soon as there are ``fanout``, and
+    later batches leave out what has settled by then.
+    """
     spark = documents.sparkSession
-    index = LineIndex(spark, scratch_dir(spark, "line-runs"), **settings)
-    files = sorted(documents.inputFiles())
-    for i in range(min(batches, len(files))):
-        index.add(spark.read.schema(documents.schema).parquet(*files[i::batches]), text)
+    index = LineIndex(spark, scratch_dir(spark, "line-runs"), fanout=fanout)
+    by_file = len(documents.inputFiles()) >= 8 * batches
+    batch = F.pmod(F.xxhash64("_metadata.file_path" if by_file else doc_id), F.lit(batches))
+    for i in range(batches):
+        index.add(documents.where(batch == i), text)
     return index

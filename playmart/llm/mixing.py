@@ -15,6 +15,7 @@ no words, and an empty table gives an empty mix.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -24,6 +25,8 @@ from pyspark.sql import DataFrame, Window, functions as F
 from playmart.llm.frames import free_name
 from playmart.session import cut_lineage
 
+#: What names a block of the mix.
+BLOCK = ("shard", "source_number", "slot")
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -95,7 +98,8 @@ def mix_sources(
 
     The first frame has the columns of ``documents`` with ``size``, ``source_size``
     and ``target``. The second has one row for each piece taken: the link, the
-    output ``shard``, ``slot`` in the source's order, and the piece's
+    output ``shard``, the number of its source and the ``slot`` in the source's
+    order, which name the block, ``at``, the piece's place there, and its
     ``first_word`` and ``n_words``. ``weights`` gets the sources by code point,
     null last; their sizes are collected, one row for each source. ``words``
     may name a column that already holds the number of words.
@@ -145,7 +149,7 @@ def mix_sources(
     taken = F.least("n", F.col("length") - F.col("at"))
     used = (
         pieces.join(slots, [key, "block"])
-        .select(link, "shard", "slot", "first_word", taken.alias("n_words"))
+        .select(link, "shard", F.col(key).alias("source_number"), "slot", "at", "first_word", taken.alias("n_words"))
         .where("n_words > 0")
     )
     return stored.drop(key), used, link
@@ -202,12 +206,15 @@ def taken_words(documents: DataFrame, doc_id: str = "doc_id", **settings) -> Dat
     )
 
 
-def mixed_texts(documents: DataFrame, text: str = "text", **settings) -> DataFrame:
-    """The mix itself: the columns of ``documents``, one row for each piece taken, with the piece as its text."""
-    import re
+def mixed_blocks(documents: DataFrame, text: str = "text", **settings) -> DataFrame:
+    """The mix itself, one row per block: the columns of ``documents``, ``shard``, ``source_number`` and ``slot``.
 
+    A block's text is its pieces in order, joined by a line feed; every block but
+    a source's last has ``block_words`` words. Its other columns are those of the
+    document that gave most of its words, the first such one.
+    """
     stored, used, link = mix_sources(documents, text=text, **settings)
-    word = re.compile(r"[^\x20\x09-\x0D]+")
+    word = re.compile(WORD)
 
     @F.pandas_udf("array<string>")
     def cut(texts: pd.Series, pieces: pd.Series) -> pd.Series:
@@ -217,11 +224,15 @@ def mixed_texts(documents: DataFrame, text: str = "text", **settings) -> DataFra
             found.append([value[starts[p["first_word"]] : starts[p["first_word"] + p["n_words"]]].rstrip() for p in wanted])
         return pd.Series(found)
 
-    pieces = free_name(documents, "pieces")
-    lists = used.groupBy(link).agg(F.collect_list(F.struct("first_word", "n_words")).alias(pieces))
-    others = [c for c in documents.columns if c != text]
-    return (
-        stored.join(lists, link)
-        .select(*others, F.explode(cut(text, pieces)).alias(text))
-        .select(*documents.columns)
+    taken = F.struct("first_word", "n_words", "shard", "source_number", "slot", "at")
+    lists = used.groupBy(link).agg(F.collect_list(taken).alias("pieces"))
+    carried = F.struct(*[c for c in documents.columns if c != text])
+    rows = stored.select(link, F.col(text).alias("text"), carried.alias("row")).join(lists, link)
+    pieces = rows.withColumn("texts", cut("text", "pieces")).select("row", F.explode(F.arrays_zip("pieces", "texts")).alias("p"))
+    piece = pieces.select("row", "p.pieces.*", F.col("p.texts").alias("text"))
+    blocks = piece.groupBy("shard", "source_number", "slot").agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("at", "text"))), lambda x: x["text"]), "\n").alias("text"),
+        F.max_by("row", F.struct("n_words", -F.col("at"))).alias("row"),
     )
+    columns = [F.col("text").alias(c) if c == text else F.col("row")[c].alias(c) for c in documents.columns if c not in BLOCK]
+    return blocks.select(*columns, *BLOCK)

@@ -152,7 +152,7 @@ def test_toxicity_and_language_are_learned(spark, documents, nothing):
     speech = language.learn_languages(table.where("doc_id < 300").select(F.col("doc_id").alias("key"), "lang", "text"))
     told = language.identify_languages(table.where("doc_id >= 300"), speech, ["doc_id", "lang"]).collect()
     assert np.mean([r["lang"] == r["lang_pred"] for r in told]) > 0.9
-    assert speech.predict(None) == speech.predict(" 12 !") == ("und", 0.0)
+    assert speech.predict(None) == speech.predict(" 12 !") == speech.predict("² ½ 12") == ("und", 0.0)
     empty = language.learn_languages(nothing.select(F.col("doc_id").alias("key"), "lang", "text"))
     assert empty.predict("word") == ("und", 0.0)
 
@@ -251,14 +251,44 @@ def test_mix_meets_its_targets(documents, nothing):
     assert all(abs(words - target) <= 1 for (_, target), (words, _) in by_source.items())
     again = mixing.taken_words(documents, block_words=16, shards=5).collect()
     assert Counter(taken) == Counter(again)
-    mixed = mixing.mixed_texts(documents, block_words=16, shards=5)
-    assert mixed.columns == documents.columns
-    assert sum(len(r["text"].split()) for r in mixed.collect()) == sum(r["taken"] for r in taken)
-    assert mixing.taken_words(nothing).count() == mixing.mixed_texts(nothing).count() == 0
+    assert mixing.taken_words(nothing).count() == mixing.mixed_blocks(nothing).count() == 0
     index = np.arange(1000)
     assert sorted(mixing.permuted(index, np.full(1000, 1000), np.full(1000, 5))) == index.tolist()
 
 
+def test_blocks_are_whole_and_shards_hold_what_was_drawn(spark, documents):
+    stored, used, link = mixing.mix_sources(documents, block_words=16, shards=5)
+    blocks = mixing.mixed_blocks(documents, block_words=16, shards=5)
+    assert blocks.columns == [*documents.columns, *mixing.BLOCK]
+    texts = {r[link]: (r["text"] or "").encode().split() for r in stored.collect()}
+    wanted, shards = {}, {}
+    for p in sorted(used.collect(), key=lambda r: r["at"]):
+        block = (p["source_number"], p["slot"])
+        wanted.setdefault(block, []).extend(texts[p[link]][p["first_word"] : p["first_word"] + p["n_words"]])
+        shards[block] = p["shard"]
+    found = blocks.collect()
+    assert {(r["source_number"], r["slot"]): r["text"].encode().split() for r in found} == wanted and len(found) == len(wanted)
+    slots = Counter(number for number, _ in wanted)
+    assert sum(len(words) < 16 for words in wanted.values()) <= 4 * len(slots)
+    drawn = mixing.draw_counts([slots[i] for i in range(len(slots))], 5, 7)
+    assert Counter((s, n) for (n, _), s in shards.items()) == Counter({(i, k): n for (i, k), n in np.ndenumerate(drawn) if n})
+
+
+def test_lines_settle_between_batches_of_a_table_under_any_path(spark, tmp_path):
+    # Texts made up for this test; every one has the first line.
+    texts = [f"in all\n{'in half' if i % 2 else i}\n{i // 5}" for i in range(100)]
+    folder = str(tmp_path / "with space %41 ü" / "k=a:b")
+    spark.createDataFrame(enumerate(texts), "doc_id long, text string").repartition(3).write.parquet(folder)
+    table = spark.read.parquet(folder)
+    index = line_dedup.index_in_batches(table)
+    assert len(index.settled) == 2
+    first = {r["hash"] for r in index._read(index.settled[:1]).collect()}
+    # The later batches came without what had settled, so it does not settle again.
+    assert first and not first & {r["hash"] for r in index._read(index.settled[1:]).collect()}
+    found = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(table, index).collect()}
+    assert found == {i: f"{i // 5}" if i % 2 else f"{i}\n{i // 5}" for i in range(100)}
+
+
 def test_repeated_lines_go(spark, tmp_path):
     draw = random.Random(4)
     lines = ["", " Up ", "uP", "É", "é", "a b", "a  b", "\tx\r", "X", "rare"] + [f"line {i}" for i in range(30)]
