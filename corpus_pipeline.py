@@ -2,7 +2,12 @@
 
 The stages drop toxic texts, keep one of each group of near duplicates, drop
 texts that hold benchmark questions, mix the sources to their target weights
-and deal the result to shards. Each stage reads what the one before it wrote.
+in blocks of equal length and deal these to shards. Each stage reads what the one
+before it wrote.
+
+Null and empty texts pass the first three stages and give the mix no words. Of
+documents that tie, the one with the smallest id is kept. Equal rows count as one
+near-duplicate group, and an empty table gives an empty corpus.
 """
 
 from __future__ import annotations
@@ -42,8 +47,11 @@ def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of the documents, each source in its target share of all words."""
-    mixed = mixing.mixed_texts(docs)
+    """Blocks of equally many words, each source in its target share of them.
+
+    A block has the id of the document that gave most of its words.
+    """
+    mixed = mixing.mixed_blocks(docs)
     return mixed.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
