@@ -42,8 +42,7 @@ def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     key = free_name(docs, "key")
     keyed = docs.withColumn(key, document_key("doc_id", "text"))
     found = decontaminate.find_benchmark(keyed, read_table(spark, sf_dir, "benchmark"), key)
-    found = found.select(F.col("doc_id").alias("found")).distinct()
-    return keyed.join(found, keyed[key] == found["found"], "left_anti").select(*docs.columns)
+    return decontaminate.without_found(keyed, found, key).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import unicodedata
+from functools import cache
+from itertools import permutations
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from playmart.session import cut_lineage
@@ -32,6 +36,35 @@ def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
 
 
+@cache
+def _compositions() -> list[str]:
+    """Letters with combining marks as they may be written, each followed by its single character; longest first."""
+    found = set()
+    for letter in map(chr, range(0x3100)):
+        base, *marks = unicodedata.normalize("NFD", letter)
+        if marks and unicodedata.normalize("NFC", letter) == letter:
+            for order in permutations(marks):
+                for k in range(len(order)):
+                    written = unicodedata.normalize("NFC", base + "".join(order[:k])) + "".join(order[k:])
+                    if unicodedata.normalize("NFC", written) == letter:
+                        found.add(written + letter)
+    return sorted(found, key=lambda pair: (-len(pair), pair))
+
+
+def compose(text: Column) -> Column:
+    """Text with letters and their combining marks as single characters, as in Unicode form NFC.
+
+    Korean syllables written as separate letters, and marks in an unusual order
+    on letters that have no single character, stay as they are.
+    """
+    marks = "".join(sorted({pair[-2] for pair in _compositions()}))
+    pairs = F.split(F.lit(" ".join(_compositions())), " ")
+    composed = F.aggregate(
+        pairs, text, lambda done, pair: F.replace(done, F.left(pair, F.char_length(pair) - 1), F.right(pair, F.lit(1)))
+    )
+    return F.when(text.rlike(f"[{marks}]"), composed).otherwise(text)
+
+
 def document_key(doc_id: str, text: str) -> Column:
     """64 bits that equal rows of a document table share, and other rows do not."""
     return F.xxhash64(F.col(doc_id).cast("string"), F.col(text))

@@ -13,6 +13,7 @@ from playmart.llm import (
     decontaminate, language, licenses, line_dedup, manifest, mixing, neighbours, passages, phrases, sharding, simhash,
     token_counts, toxicity,
 )
+from playmart.session import cut_lineage, scratch_dir
 from playmart.sources.tables import read_table
 
 SHARDS = 24
@@ -24,8 +25,11 @@ def held_out() -> Column:
 
 
 def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents that carry a known licence notice."""
-    return licenses.scan_licenses(read_table(spark, data_dir, "documents"), licenses.template_table(spark))
+    """The licences whose notices a document carries word for word."""
+    notices = licenses.template_table(spark, licenses.NOTICES)
+    documents = read_table(spark, data_dir, "documents")
+    found = licenses.scan_licenses(documents, notices, shingle_words=2, min_containment=1.0)
+    return found.where("verbatim").select("doc_id", "license")
 
 
 def count_tokens(spark: SparkSession, data_dir: str, vocabulary_file: str | None = None) -> DataFrame:
@@ -75,11 +79,17 @@ def assign_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.withColumn("grown_shard", sharding.rendezvous_shard(F.col("doc_id"), [1.0] * (SHARDS + 1)))
 
 
-def find_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents that hold a benchmark question, also with other numbers or names."""
-    return decontaminate.find_benchmark(
-        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
-    )
+def find_benchmark(spark: SparkSession, data_dir: str, clean_folder: str | None = None) -> DataFrame:
+    """Documents that hold half of a benchmark question's words or more: (doc_id, item_id, covered).
+
+    All other documents are written to ``clean_folder``, by default a new one in the checkpoint folder.
+    """
+    documents = read_table(spark, data_dir, "documents")
+    found = decontaminate.find_benchmark(documents, read_table(spark, data_dir, "benchmark"))
+    leaks = cut_lineage(found.where(F.col("covered") >= 0.5).select("doc_id", "item_id", "covered"))
+    clean = decontaminate.without_found(documents, leaks)
+    clean.write.mode("errorifexists").parquet(clean_folder or scratch_dir(spark, "clean-documents"))
+    return leaks
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ import hashlib
 import math
 import os
 import random
+import re
+import unicodedata
 from collections import Counter
 
 import numpy as np
@@ -14,8 +16,9 @@ import xxhash
 from pyspark.sql import functions as F
 
 from playmart.llm import (
-    decontaminate, language, licenses, line_dedup, mixing, neighbours, sharding, simhash, token_counts, toxicity,
+    decontaminate, jobs, language, licenses, line_dedup, mixing, neighbours, sharding, simhash, token_counts, toxicity,
 )
+from playmart.llm.frames import compose
 
 FIELDS = "doc_id long, text string, lang string, source string, size string, n string"
 
@@ -55,6 +58,47 @@ def test_licences_are_found_and_others_are_not(spark, documents, nothing):
     assert licenses.scan_licenses(nothing, templates).count() == 0
 
 
+def test_changed_notices_are_found_as_by_comparing_all_shingles(spark):
+    # Notices with words made up, left out or changed for this test.
+    draw = random.Random(5)
+    rows, shingles = [], lambda words: {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+    names = [(f"L{i}", sentence(1000 + i, 5 + 3 * i)) for i in range(14)]
+    for _ in range(300):
+        words = draw.choice(names)[1].split()
+        for _ in range(draw.randint(0, 2)):
+            at = draw.randrange(len(words))
+            words[at : at + draw.randint(0, 1)] = draw.choice([[], ["new"]])
+        rows.append((len(rows), f"{sentence(2000 + len(rows), 9)} {' '.join(words)} {sentence(3000 + len(rows), 9)}"))
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), licenses.template_table(spark, names))
+    wanted = {}
+    for doc_id, text in rows:
+        for name, template in names:
+            asked = shingles(template.split())
+            share = len(asked & shingles(text.split())) / len(asked)
+            if share >= 0.8:
+                wanted[doc_id, name] = (round(share, 9), f" {template} " in text)
+    assert {(r["doc_id"], r["license"]): (round(r["containment"], 9), r["verbatim"]) for r in found.collect()} == wanted
+    with pytest.raises(ValueError):
+        licenses.scan_licenses(found.withColumn("text", F.lit("")), licenses.template_table(spark, licenses.NOTICES))
+
+
+def test_documents_carry_each_licence_whose_notice_they_hold(spark, tmp_path):
+    # Texts made up for this test.
+    texts = [
+        "the mit\nLICENSE", "MIT-License and CC BY 4.0; Apache License Version 2.0", "MITLicense", "CC BY-SA 4.0 cc by (nc) 4 0",
+        "the MIT public License", "GNU General Public License, version 3", "GNU General Public License, version 30", None, "", "mit",
+        licenses.NOTICES[4][1].upper() + " " + sentence(1, 20_000) + " " + licenses.NOTICES[1][1], "MIT License " * 50,
+    ]
+    spark.createDataFrame(enumerate(texts), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+
+    def words(text):
+        return " " + " ".join(re.findall(r"[^\W_]+", (text or "").lower())) + " "
+
+    wanted = {(i, name) for i, text in enumerate(texts) for name, notice in licenses.NOTICES if words(notice) in words(text)}
+    found = [tuple(r) for r in jobs.scan_licenses(spark, str(tmp_path)).collect()]
+    assert set(found) == wanted and len(found) == len(wanted) > 9
+
+
 def test_sibling_licences_are_told_apart(spark):
     gnu = "you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation"
     notices = {
@@ -239,6 +283,47 @@ def test_benchmark_questions_are_found_in_any_case_and_line_breaks(spark):
     assert {(r["doc_id"], r["item_id"], r["reworded"]) for r in found.collect()} == wanted
 
 
+def covered_shares(texts, questions):
+    """By brute force: the share of each question's words that a text has in runs of five."""
+
+    def words(text):
+        return re.findall(r"[^\W_]+", unicodedata.normalize("NFC", text or "").lower())
+
+    for doc_id, text in enumerate(map(words, texts)):
+        for item_id, asked in enumerate(map(words, questions)):
+            n = min(5, len(asked))
+            runs = {tuple(text[i : i + n]) for i in range(len(text) - n + 1)}
+            at = {i + k for i in range(len(asked) - n + 1) if tuple(asked[i : i + n]) in runs for k in range(n)}
+            if asked and 2 * len(at) >= len(asked):
+                yield doc_id, item_id, len(at) / len(asked)
+
+
+def test_documents_with_half_a_question_are_kept_apart(spark, tmp_path):
+    # Questions and texts made up for this test.
+    draw = random.Random(3)
+    questions = [sentence(i, 4 + i) for i in range(12)] + ["Who is Zoé?", "why", None, " !", "a b a b a b a b a b", sentence(20, 300)]
+    texts = [None, "", "so who IS zoe\u0301 then", "who is Zoe", "WHY not", "b a b a b a", "whynot", sentence(50, 20_000) + " " + questions[8]]
+    for _ in range(150):
+        words = draw.choice(questions[:12]).split()
+        at = draw.randrange(len(words))
+        rest = draw.choice(questions[:12]).split()[:9]
+        texts.append(" ".join([*words[:at], *draw.choice([[], ["new"], ["12", "km"]]), *words[at + draw.randint(0, 1) :], *rest]))
+    texts += texts[-3:]
+    spark.createDataFrame(enumerate(texts), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame(enumerate(questions), "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    wanted = {(d, i): pytest.approx(share) for d, i, share in covered_shares(texts, questions)}
+    found = jobs.find_benchmark(spark, str(tmp_path), f"{tmp_path}/clean").collect()
+    assert {(r["doc_id"], r["item_id"]): r["covered"] for r in found} == wanted and len(found) == len(wanted) > 100
+    clean = {r["doc_id"] for r in spark.read.parquet(f"{tmp_path}/clean").collect()}
+    assert clean == set(range(len(texts))) - {d for d, _ in wanted} and {0, 1, 3, 6} <= clean
+
+
+def test_letters_and_marks_are_composed(spark):
+    written = ["e\u0301", "a\u0323\u0302", "a\u0302\u0323", "\u00e2\u0323", "か\u3099", "plain é", "x\u0301", None]
+    rows = spark.createDataFrame([(w,) for w in written], "text string").select(compose(F.col("text")))
+    assert [r[0] for r in rows.collect()] == [w and unicodedata.normalize("NFC", w) for w in written]
+
+
 def test_mix_meets_its_targets(documents, nothing):
     taken = mixing.taken_words(documents, block_words=16, shards=5).collect()
     assert len(taken) == documents.count()
