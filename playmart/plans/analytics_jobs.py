@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators import (
-    catalog, charts, concurrency, flat, graph, lifecycle, listening, models, outages, quality, royalties, sketches, star,
+    catalog, charts, concurrency, flat, graph, lifecycle, listening, models, outages, quality, related, royalties, sketches, star,
 )
 from playmart.session import scratch_dir
 from playmart.sources import layout, raw_json, tables
@@ -226,3 +226,7 @@ def plays_by_chart_place(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_layout_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the event log for lookups by listener and by time, and read it back."""
     return layout.write_lookup_layout(_log(spark, data_dir), scratch_dir(spark, "lookup_log"))
+
+
+def related_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    return related.related_artists(star.build_songplays_fact(_log(spark, data_dir), _cat(spark, data_dir)))
