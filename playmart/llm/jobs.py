@@ -28,7 +28,8 @@ def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences whose notices a document carries word for word."""
     notices = licenses.template_table(spark, licenses.NOTICES)
     documents = read_table(spark, data_dir, "documents")
-    found = licenses.scan_licenses(documents, notices, shingle_words=2, min_containment=1.0)
+    # Whole copies collide in every band, so one is enough.
+    found = licenses.scan_licenses(documents, notices, shingle_words=2, bands=1, min_containment=1.0)
     return found.where("verbatim").select("doc_id", "license")
 
 
