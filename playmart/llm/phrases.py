@@ -31,8 +31,13 @@ BREAK = b"\xff"
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 UPPER = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 PIECES = bytes.maketrans(UPPER + BREAKS, UPPER.lower() + BREAK * len(BREAKS))
-#: Words in a chunk, about; a longer text is a chunk of its own.
-CHUNK_WORDS = 1_000_000
+#: Words that a task gathers before it writes its longest chunk, about; a longer text is in one chunk.
+CHUNK_WORDS = 250_000
+#: Chunks are long rows, so that Parquet must look at its buffers after each one and not after every hundredth.
+LONG_ROWS = {
+    "parquet.block.size": str(16 << 20), "parquet.block.size.row.check.min": "1", "parquet.block.size.row.check.max": "1",
+    "parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "1",
+}
 #: Ranks along one side of a tile.
 TILE = 256
 
@@ -62,6 +67,7 @@ def _chunks(chunk_words: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_chunks: dict[str, tuple[_Numbers, list[np.ndarray]]] = {}
         sizes: Counter = Counter()
+        gathered = 0
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 words = (text.as_py() or b"").translate(PIECES).replace(BREAK, b" " + BREAK + b" ").split()
@@ -69,9 +75,11 @@ def _chunks(chunk_words: int):
                 numbers, texts = open_chunks.setdefault(lang, (_Numbers(), []))
                 texts.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
                 sizes[lang] += len(words)
-                if sizes[lang] >= chunk_words:
-                    yield chunk(lang, *open_chunks.pop(lang))
-                    sizes[lang] = 0
+                gathered += len(words)
+                if gathered >= chunk_words:
+                    longest = max(sizes, key=sizes.get)
+                    gathered -= sizes.pop(longest)
+                    yield chunk(longest, *open_chunks.pop(longest))
         for lang, parts in open_chunks.items():
             yield chunk(lang, *parts)
 
@@ -100,49 +108,35 @@ def tile_counts(left: np.ndarray, right: np.ndarray, side: int = TILE) -> tuple[
     return np.concatenate([*pairs, codes]), np.concatenate([*counts, found])
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """Chunk, language and codes of one row after the other, and its lists if it has any, as arrays."""
-    for batch in batches:
-        for i in range(len(batch)):
-            chunk, lang, codes, *lists = (c[i] for c in batch.columns)
-            arrays = [x.values.to_numpy() if x.is_valid else np.zeros(0, np.int64) for x in lists]
-            yield chunk.as_py(), lang.as_py(), np.frombuffer(codes.as_buffer(), np.int32), *arrays
-
-
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each pair of neighbours occurs in each chunk."""
-    for chunk, lang, ranks in _rows(batches):
-        both = np.flatnonzero((ranks[:-1] > 0) & (ranks[1:] > 0))
-        pairs, counts = tile_counts(ranks[both].astype(np.int64), ranks[both + 1].astype(np.int64))
-        n = len(pairs)
-        columns = [pa.array(np.full(n, chunk)), pa.array([lang], pa.string()).take(pa.array(np.zeros(n, np.int32))), pa.array(pairs), pa.array(counts)]
-        yield pa.RecordBatch.from_arrays(columns, ["chunk", "lang", "item", "n"])
-
-
-def _replace_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Chunks with the ranks of words in place of their numbers, 0 for rare ones."""
-    for chunk, lang, numbers, items, ranks in _rows(batches):
-        table = np.zeros(numbers.max(initial=0) + 1, np.int32)
-        table[items] = ranks
-        yield _chunk_row(chunk, lang, table[numbers])
-
-
-def _replace_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Chunks with the ranks of frequent pairs where their first part was, 0 elsewhere."""
-    for chunk, lang, old, items, ranks in _rows(batches):
-        new = np.zeros(len(old), np.int32)
-        both = np.flatnonzero((old[:-1] > 0) & (old[1:] > 0)) if len(items) else []
-        if len(both):
-            pairs = old[both].astype(np.int64) << 32 | old[both + 1]
-            order = np.argsort(items)
-            at = order[np.minimum(np.searchsorted(items, pairs, sorter=order), len(items) - 1)]
-            new[both] = np.where(items[at] == pairs, ranks[at], 0)
-        yield _chunk_row(chunk, lang, new)
-
-
-def _chunk_row(chunk: int, lang: str, codes: np.ndarray) -> pa.RecordBatch:
-    columns = [pa.array([chunk], pa.int64()), pa.array([lang], pa.string()), pa.array([codes.tobytes()], pa.binary())]
-    return pa.RecordBatch.from_arrays(columns, ["chunk", "lang", "codes"])
+    for batch in batches:
+        for chunk, lang, codes in zip(*batch.columns):
+            ranks = np.frombuffer(codes.as_buffer(), np.int32)
+            both = np.flatnonzero((ranks[:-1] > 0) & (ranks[1:] > 0))
+            pairs, counts = tile_counts(ranks[both].astype(np.int64), ranks[both + 1].astype(np.int64))
+            n = len(pairs)
+            columns = [pa.repeat(chunk, n), pa.repeat(lang, n), pa.array(pairs), pa.array(counts)]
+            yield pa.RecordBatch.from_arrays(columns, ["chunk", "lang", "item", "n"])
+
+
+def _replace_words(numbers: np.ndarray, items: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """The ranks of words in place of their numbers, 0 for rare ones."""
+    table = np.zeros(numbers.max(initial=0) + 1, np.int32)
+    table[items] = ranks
+    return table[numbers]
+
+
+def _replace_pairs(old: np.ndarray, items: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """The ranks of frequent pairs where their first part was, 0 elsewhere."""
+    new = np.zeros(len(old), np.int32)
+    both = np.flatnonzero((old[:-1] > 0) & (old[1:] > 0)) if len(items) else []
+    if len(both):
+        pairs = old[both].astype(np.int64) << 32 | old[both + 1]
+        order = np.argsort(items)
+        at = order[np.minimum(np.searchsorted(items, pairs, sorter=order), len(items) - 1)]
+        new[both] = np.where(items[at] == pairs, ranks[at], 0)
+    return new
 
 
 def _frequent(counts: DataFrame, min_count: int) -> DataFrame:
@@ -153,16 +147,22 @@ def _frequent(counts: DataFrame, min_count: int) -> DataFrame:
 
 
 def _store(chunks: DataFrame, folder: str) -> DataFrame:
-    chunks.write.parquet(folder)
+    chunks.write.options(**LONG_ROWS).parquet(folder)
     return chunks.sparkSession.read.parquet(folder)
 
 
 def _replace(chunks: DataFrame, places: DataFrame, frequent: DataFrame, replace, folder: str) -> DataFrame:
     """``chunks`` with ranks for their items; ``places`` has (chunk, lang, item) and the ``key`` that stands for it."""
-    known = places.join(broadcast_if_small(frequent.select("lang", "item", "rank")), ["lang", "item"])
-    known = known.groupBy("chunk").agg(F.collect_list(F.struct("key", "rank")).alias("known"))
-    rows = chunks.join(known, "chunk", "left").select("chunk", "lang", "codes", "known.key", "known.rank")
-    return _store(rows.mapInArrow(replace, "chunk long, lang string, codes binary"), folder)
+
+    def rank(chunk: pa.Table, known: pa.Table) -> pa.Table:
+        codes = np.frombuffer(chunk["codes"][0].as_buffer(), np.int32)
+        new = replace(codes, known["key"].to_numpy(), known["rank"].to_numpy())
+        return chunk.set_column(2, "codes", pa.array([new.tobytes()], pa.binary()))
+
+    known = places.join(broadcast_if_small(frequent.select("lang", "item", "rank")), ["lang", "item"]).select(F.col("chunk").alias("of"), "key", "rank")
+    # Spark sorts the items by chunk and may spill them, so a task holds those of one chunk at a time.
+    both = chunks.groupBy("chunk").cogroup(known.groupBy("of"))
+    return _store(both.applyInArrow(rank, "chunk long, lang string, codes binary"), folder)
 
 
 def count_phrases(

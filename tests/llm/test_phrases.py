@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,3 +81,17 @@ def test_scores_are_exact_beyond_64_bits(spark):
     a, words, l, r = 3_000_000_000_001, 40_000_000_000_000_003, 3_000_000_000_007, 3_100_000_000_003
     row = spark.createDataFrame([(a, words, [l], [r])], "n long, words long, heads array<long>, tails array<long>")
     assert row.select(phrases._weakest_cut(2)["score"]).first()[0] == 1000 * a * words // (l * r)
+
+
+def test_words_held_do_not_grow_with_the_number_of_languages():
+    read = []
+
+    def batches():
+        for i in range(50):
+            read.append(i)
+            yield pa.record_batch([[f"lang {i}"], [b"a b c d e f g h i"]], ["lang", "text"])
+
+    written = phrases._chunks(100)(batches())
+    next(written)
+    assert len(read) == 10
+    assert 1 + sum(1 for _ in written) == 50
