@@ -242,6 +242,36 @@ def find_benchmark(
     return long.unionByName(short)
 
 
+def covered_questions(
+    documents: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id",
+    item_text: str = "text", min_covered: float = 0.5,
+) -> DataFrame:
+    """One row per document and question of which it has ``min_covered`` of the words or more: (doc_id, item_id, covered).
+
+    This is ``covered`` of ``find_benchmark`` alone, for which no slots are read.
+    """
+
+    def words(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
+        found = F.split(F.lower(compose(F.col(value))), r"[^\p{L}\p{M}\p{Nd}]+")
+        return rows.select(F.col(key).alias(name), F.array_remove(found, "").alias("words"))
+
+    def windows(rows: DataFrame, *others: str) -> DataFrame:
+        hashed = rows.select(*others, F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
+        placed = hashed.select("*", F.posexplode("hashes").alias("at", "first")).where(F.col("at") + WINDOW_WORDS <= F.size("hashes"))
+        return placed.select(*others, "at", F.xxhash64(*[F.get("hashes", F.col("at") + k) for k in range(WINDOW_WORDS)]).alias("window"))
+
+    texts, items = words(documents, doc_id, text, "doc_id"), words(benchmark, item_id, item_text, "item_id").distinct()
+    # Equal ids may stand for several wordings, of which the longest counts.
+    asked = cut_lineage(windows(items.withColumn("length", F.size("words")), "item_id", "length"))
+    met = windows(texts, "doc_id").drop("at").join(broadcast_if_small(asked), "window")
+    held = met.groupBy("doc_id", "item_id").agg(F.collect_set("at").alias("held"))
+    lengths = asked.groupBy("item_id").agg(F.max("length").alias("length"))
+    covered = F.size(F.array_distinct(F.flatten(F.transform("held", lambda at: F.sequence(at, at + WINDOW_WORDS - 1)))))
+    long = held.join(lengths, "item_id").select("doc_id", "item_id", (covered / F.col("length")).alias("covered"))
+    short = _find_short(texts, items).select("doc_id", "item_id", F.lit(1.0).alias("covered"))
+    return long.where(F.col("covered") >= min_covered).unionByName(short)
+
+
 def without_found(documents: DataFrame, found: DataFrame, doc_id: str = "doc_id") -> DataFrame:
     """The documents that ``found`` does not name, those without id included."""
     named = found.select(F.col("doc_id").alias("found")).distinct()

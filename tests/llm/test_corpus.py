@@ -332,6 +332,17 @@ def test_documents_with_half_a_question_are_kept_apart(spark, tmp_path):
     assert clean == set(range(len(texts))) - {d for d, _ in wanted} and {0, 1, 3, 6} <= clean
 
 
+def test_reworded_questions_are_kept_apart_too(spark, tmp_path):
+    # A question and texts made up for this test; no five words of the second text are the question's own.
+    asked = "Then Anna sold 12 brown eggs for 3 dollars while Anna bought 12 small candles"
+    again = asked.replace("Anna", "Bruno").replace("12", "30").replace("3 dollars", "4 euros")
+    spark.createDataFrame(enumerate([asked, again, "other", None]), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, asked)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    found = jobs.find_reworded_benchmark(spark, str(tmp_path), f"{tmp_path}/clean").collect()
+    assert {(r["doc_id"], r["covered"] >= 0.5, r["reworded"]) for r in found} == {(0, True, False), (1, False, True)}
+    assert {r["doc_id"] for r in spark.read.parquet(f"{tmp_path}/clean").collect()} == {2, 3}
+
+
 def test_letters_and_marks_are_composed(spark):
     written = ["e\u0301", "a\u0323\u0302", "a\u0302\u0323", "\u00e2\u0323", "か\u3099", "plain é", "x\u0301", None]
     rows = spark.createDataFrame([(w,) for w in written], "text string").select(compose(F.col("text")))
