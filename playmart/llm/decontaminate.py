@@ -84,10 +84,11 @@ def _windows(texts: DataFrame, name: str) -> DataFrame:
 
         return F.xxhash64(*map(part, range(WINDOW_WORDS)))
 
+    # The plain form would first filter by the size of the array, and for that split every text once more.
     return (
         texts.select(*others, F.transform("words", plain).alias("words"), F.transform("words", slot_type).alias("types"))
         .select("*", F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
-        .select("*", F.posexplode("hashes").alias(f"{name}_at", "first"))
+        .select("*", F.posexplode_outer("hashes").alias(f"{name}_at", "first"))
         .where(at + WINDOW_WORDS <= F.size("hashes"))
         .select(
             *others,
@@ -257,7 +258,7 @@ def covered_questions(
 
     def windows(rows: DataFrame, *others: str) -> DataFrame:
         hashed = rows.select(*others, F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
-        placed = hashed.select("*", F.posexplode("hashes").alias("at", "first")).where(F.col("at") + WINDOW_WORDS <= F.size("hashes"))
+        placed = hashed.select("*", F.posexplode_outer("hashes").alias("at", "first")).where(F.col("at") + WINDOW_WORDS <= F.size("hashes"))
         return placed.select(*others, "at", F.xxhash64(*[F.get("hashes", F.col("at") + k) for k in range(WINDOW_WORDS)]).alias("window"))
 
     texts, items = words(documents, doc_id, text, "doc_id"), words(benchmark, item_id, item_text, "item_id").distinct()
