@@ -159,7 +159,17 @@ def _parts(texts: DataFrame, overlap: int) -> DataFrame:
         return F.struct(base.alias("base"), (own - base).alias("own"), F.slice("words", base + 1, own - base + PART_WORDS + overlap).alias("words"))
 
     starts = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(PART_WORDS))
-    return texts.select("doc_id", F.explode(F.transform(starts, part)).alias("part")).select("doc_id", "part.*")
+    # Every text has a part. The plain form would first filter by their number, and for that split the text once more.
+    return texts.select("doc_id", F.explode_outer(F.transform(starts, part)).alias("part")).select("doc_id", "part.*")
+
+
+def _with_shingles(parts: DataFrame, length: int, wanted: set[int]) -> DataFrame:
+    """The parts that have a wanted shingle, with all their shingles.
+
+    Equal bands are drawn from equal shingles, so no other part has a band of a template.
+    """
+    shingles = F.lit(sorted(wanted)).cast("array<long>")
+    return parts.withColumn("shingles", shingle_hashes(F.col("words"), length)).where(F.arrays_overlap("shingles", shingles))
 
 
 def _bands(texts: DataFrame, widths: list[int], bands: int, known: dict[tuple[int, int], list[int]] | None = None) -> DataFrame:
@@ -226,7 +236,6 @@ def scan_licenses(
     ids = documents.select(F.col(doc_id).alias("doc_id"), word_hashes(F.col(text)).alias("words"))
     longest = max((len(row["template"]) for row in words), default=0)
     parts = _parts(ids, 2 * longest + WIDEST + shingle_words)
-    texts = parts.withColumn("shingles", shingle_hashes(F.col("words"), shingle_words))
 
     kind = "license string, template array<long>"
     tables = [
@@ -239,6 +248,7 @@ def scan_licenses(
         known.setdefault((row["width"], row["band"]), []).append(row["value"])
     fields = f"{kind}, wanted array<long>, width int, band int, value long, template_at int"
     by_band = spark.createDataFrame([tuple(row) for row in asked], fields)
+    texts = _with_shingles(parts, shingle_words, {shingle for row in asked for shingle in row["shingles"]})
 
     length = F.size("template")
     begin = F.col("at") - F.col("template_at")

@@ -82,6 +82,17 @@ def test_changed_notices_are_found_as_by_comparing_all_shingles(spark):
         licenses.scan_licenses(found.withColumn("text", F.lit("")), licenses.template_table(spark, licenses.NOTICES))
 
 
+def test_only_parts_with_words_of_a_template_are_searched(spark):
+    notice = licenses.TEMPLATES[2][1]
+    template = spark.range(1).select(licenses.word_hashes(F.lit(notice)).alias("words"))
+    wanted = set(template.select(licenses.shingle_hashes(F.col("words"), 5)).first()[0])
+    # 600 words before the notice take up two parts and some of the third.
+    rows = [(1, f"{sentence(1, 600)} {notice}"), (2, sentence(2, 600)), (3, None)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string").select("doc_id", licenses.word_hashes(F.col("text")).alias("words"))
+    searched = licenses._with_shingles(licenses._parts(texts, 20), 5, wanted)
+    assert {(r["doc_id"], r["base"] + r["own"]) for r in searched.collect()} == {(1, 512)}
+
+
 def test_documents_carry_each_licence_whose_notice_they_hold(spark, tmp_path):
     # Texts made up for this test.
     texts = [
