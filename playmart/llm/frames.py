@@ -62,7 +62,8 @@ def compose(text: Column) -> Column:
     composed = F.aggregate(
         pairs, text, lambda done, pair: F.replace(done, F.left(pair, F.char_length(pair) - 1), F.right(pair, F.lit(1)))
     )
-    return F.when(text.rlike(f"[{marks}]"), composed).otherwise(text)
+    # Most texts have no mark at all, which one class of characters tells much faster than a list of them.
+    return F.when(text.rlike(r"\p{M}") & text.rlike(f"[{marks}]"), composed).otherwise(text)
 
 
 def document_key(doc_id: str, text: str) -> Column:

@@ -354,6 +354,12 @@ def test_reworded_questions_are_kept_apart_too(spark, tmp_path):
     assert {r["doc_id"] for r in spark.read.parquet(f"{tmp_path}/clean").collect()} == {2, 3}
 
 
+def test_texts_without_marks_are_passed_over_quickly(spark):
+    # Looking for each mark of the list takes several times as long as looking for any mark.
+    condition = str(compose(F.col("text")))
+    assert 0 < condition.find("p{M}") < condition.find("\u0300")
+
+
 def test_letters_and_marks_are_composed(spark):
     written = ["e\u0301", "a\u0323\u0302", "a\u0302\u0323", "\u00e2\u0323", "か\u3099", "plain é", "x\u0301", None]
     rows = spark.createDataFrame([(w,) for w in written], "text string").select(compose(F.col("text")))
