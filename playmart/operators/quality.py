@@ -15,6 +15,7 @@ from playmart import schemas
 from playmart.functions.text import match_key
 from playmart.functions.time import start_time, utc_day
 from playmart.operators.star import PLAY_PAGE, plays
+from playmart.session import bring_copies_together
 
 
 def _one():
@@ -24,7 +25,7 @@ def _one():
 def dedupe_event_log(app_log: DataFrame) -> DataFrame:
     """Distinct log rows (NULLs equal) with ``copies``: how often each occurs."""
     cols = schemas.columns(schemas.EVENT_LOG)
-    return app_log.groupBy(*cols).agg(F.count(_one()).alias("copies"))
+    return bring_copies_together(app_log.select(*cols)).groupBy(*cols).agg(F.count(_one()).alias("copies"))
 
 
 QUALITY_RULES = [
@@ -40,8 +41,8 @@ QUALITY_RULES = [
 def event_log_quality_report(app_log: DataFrame) -> DataFrame:
     """Violations per rule, counting log rows with repeats; all six rules always present.
 
-    One pass: rows are grouped to distinct rows with their copy count
-    (combined map-side), then every rule is a weighted sum over them.
+    One pass: rows are grouped to distinct rows with their copy count,
+    then every rule is a weighted sum over them.
     """
     page, song = F.col("page"), F.col("song")
     rules = {
