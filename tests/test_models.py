@@ -9,6 +9,7 @@ from inputs import DATA_ROOT
 from pyspark.sql import functions as F
 
 from playmart.operators import models
+from playmart.operators.top_songs import best_unheard
 from playmart.plans import analytics_jobs as jobs
 from playmart.plans import star_jobs
 from playmart.sources import tables
@@ -85,3 +86,23 @@ def test_every_listener_now_on_free_has_a_propensity(spark):
     latest = tables.app_log(spark, D).where("user_id is not null").groupBy("user_id").agg(F.max_by("level", "ts").alias("level"))
     now_free = {r["user_id"] for r in latest.where("level = 'free'").collect()}
     assert now_free and now_free <= scored
+
+
+def test_best_unheard_songs_equal_those_of_scoring_every_pair(spark):
+    # Factors and heard songs made up for this test; listener 0 has heard nearly all songs.
+    rng = np.random.default_rng(5)
+    tastes = rng.normal(size=(40, 4)).astype("float32")
+    weights = (rng.normal(size=(600, 4)) * rng.pareto(1.5, size=(600, 1))).astype("float32")
+    heard = {(0, s) for s in range(595)} | {(int(u), int(s)) for u, s in zip(rng.integers(1, 40, 900), rng.integers(0, 600, 900))}
+
+    def factors(rows):
+        return spark.createDataFrame([(i, [float(x) for x in row]) for i, row in enumerate(rows)], "id int, features array<float>")
+
+    pairs = spark.createDataFrame(sorted(heard), "u int, s int")
+    got = {}
+    for r in best_unheard(factors(tastes), factors(weights), pairs, 10, first_size=32, block_size=100).collect():
+        got.setdefault(r["u"], {})[r["place"]] = r["s"]
+    scores = tastes @ weights.T
+    for u in range(40):
+        best = [int(s) for s in np.argsort(-scores[u]) if (u, int(s)) not in heard][:10]
+        assert [got[u][i] for i in range(len(best))] == best and len(got[u]) == len(best)
