@@ -17,11 +17,13 @@ checkpoint folder, so a lost executor recomputes at most a few rounds.
 
 from __future__ import annotations
 
+import math
 from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.operators.numbering import dense_index
 from playmart.session import cut_lineage
 
 DAMPING = 0.85
@@ -60,12 +62,16 @@ def artist_coplay_rank(
     rank(a) = 0.15/N + 0.85 * (sum_b rank(b) w(a,b)/W(b) + sum over
     dangling b (W(b) = 0) of rank(b)/N), summing to 1. Dangling artists
     only ever receive the uniform share, so their total mass has the closed
-    form D = 0.15 d / (N - 0.85 d) for d dangling artists; the power
-    iteration runs on the others until the largest change over
-    ``check_every`` steps is below ``tol``.
+    form D = 0.15 d / (N - 0.85 d) for d dangling artists; the others are
+    iterated until their ranks are within ``tol``.
+
+    Weights are symmetric, so the steps can be extrapolated by Chebyshev's
+    method: the error shrinks to 0.56 of itself in each, not to 0.85.
     """
     incidence = cut_lineage(session_artists(fact))
-    nodes = cut_lineage(_node_table(incidence))
+    # Numbers take the place of the longer ids in what each step shuffles.
+    numbers = dense_index(incidence, "artist_id", "artist")
+    nodes = cut_lineage(_node_table(incidence).join(numbers, "artist_id"))
     counts = nodes.agg(
         F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("w") == 0, F.lit(1))).alias("d")
     ).first()
@@ -74,47 +80,49 @@ def artist_coplay_rank(
         return nodes.select("artist_id", F.lit(0.0).alias("rank"))
     dangling_mass = (1 - DAMPING) * d / (n - DAMPING * d)
     base = (1 - DAMPING) / n + DAMPING * dangling_mass / n
-    live = nodes.where(F.col("w") > 0).select("artist_id", "inv_w")
-    # Hash-partitioned by session once: every step's per-session sum then
-    # runs without a shuffle, leaving one shuffle (the per-artist sum).
-    weighted_inc = cut_lineage(incidence.join(live, "artist_id").repartition("session_id"))
+    # Sessions with a single artist link nobody.
+    linked = incidence.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("session_id"))).where(F.col("_n") > 1)
+    linked = linked.join(numbers, "artist_id").select("artist", "session_id", F.lit(None).cast("int").alias("own"))
+    # A row of its own carries each artist's last ranks through a step, which
+    # so reads them once, and the plan grows linearly between checkpoints.
+    own_rows = nodes.where(F.col("w") > 0).select("artist", F.lit(None).cast("bigint").alias("session_id"), F.col("artist").alias("own"))
+    # Kept dealt by artist, so that a step shuffles them once, by session.
+    parts = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    linked = linked.unionByName(own_rows).repartition(parts, "artist").persist()
     # Start from the weighted degree share of the remaining mass: the
     # undirected random walk's stationary vector, close to the damped one.
     total_w = nodes.agg(F.sum("w")).first()[0]
-    ranks = nodes.where(F.col("w") > 0).select(
-        "artist_id", (F.col("w") / F.lit(float(total_w)) * F.lit(1.0 - dangling_mass)).alias("rank")
-    )
-    previous = cut_lineage(ranks)
-    ranks = previous
-    by_session = Window.partitionBy("session_id")
+    start = F.col("w") / F.lit(float(total_w)) * F.lit(1.0 - dangling_mass)
+    ranks = cut_lineage(nodes.where(F.col("w") > 0).select("artist", "inv_w", start.alias("rank"), start.alias("before")))
+    rate = DAMPING / (1 + math.sqrt(1 - DAMPING**2))
+    stretch = 1.0
+    by_session = Window.partitionBy("session_id", "own")
+    carried = ["inv_w", "rank", "before"]
     for i in count(1):
-        # Each step reads the previous ranks once, so the plan grows
-        # linearly between checkpoints.
-        shares = weighted_inc.join(ranks, "artist_id").select(
-            "artist_id", "session_id", (F.col("rank") * F.col("inv_w")).alias("c")
+        shares = linked.join(ranks, "artist").select(
+            "artist", "session_id", "own", (F.col("rank") * F.col("inv_w")).alias("c"),
+            *[F.when(F.col("own").isNotNull(), F.col(c)).alias(c) for c in carried],
         )
         # What a's session offers a: the session's total minus a's own share.
-        offered = shares.select(
-            "artist_id", (F.sum("c").over(by_session) - F.col("c")).alias("o")
-        )
-        ranks = offered.groupBy("artist_id").agg(
-            (F.lit(base) + DAMPING * F.sum("o")).alias("rank")
+        offered = shares.select("artist", (F.sum("c").over(by_session) - F.col("c")).alias("o"), *carried)
+        sums = offered.groupBy("artist").agg(F.sum("o").alias("o"), *[F.max(c).alias(c) for c in carried])
+        plain = F.lit(base) + DAMPING * F.col("o")
+        ranks = sums.select(
+            "artist", "inv_w", (F.col("before") + stretch * (plain - F.col("before"))).alias("rank"),
+            F.col("rank").alias("before"),
         )
+        stretch = 1 / (1 - DAMPING**2 * stretch / (2 if i == 1 else 4))
         if i % check_every == 0:
             ranks = cut_lineage(ranks)
-            change = (
-                ranks.join(previous.withColumnRenamed("rank", "_old"), "artist_id")
-                .agg(F.max(F.abs(F.col("rank") - F.col("_old"))))
-                .first()[0]
-                or 0.0
-            )
-            previous = ranks
-            if change < tol:
+            change = ranks.agg(F.max(F.abs(F.col("rank") - F.col("before")))).first()[0] or 0.0
+            if change * rate / (1 - rate) < tol:
                 break
+    linked.unpersist()
+    named = ranks.join(nodes.select("artist", "artist_id"), "artist").select("artist_id", "rank")
     dangling = nodes.where(F.col("w") == 0).select(
         "artist_id", F.lit(dangling_mass / d if d else 0.0).alias("rank")
     )
-    return ranks.unionByName(dangling)
+    return named.unionByName(dangling)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

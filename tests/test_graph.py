@@ -13,6 +13,8 @@ import numpy as np
 import pytest
 from inputs import DATA_ROOT
 
+from playmart import session
+from playmart.operators import graph
 from playmart.plans import analytics_jobs as jobs
 from playmart.plans import star_jobs
 
@@ -83,6 +85,17 @@ def test_coplay_rank_matches_dense_solution(spark, folder):
     assert max(abs(got[a] - want[a]) for a in want) < 1e-9
 
 
+def test_coplay_rank_takes_few_steps_where_ranks_settle_slowly(spark, monkeypatch):
+    # A chain of artists made up for this test, each heard together with the next one.
+    plays = [(s, f"A{a:02d}") for s in range(30) for a in (s, s + 1)]
+    cuts = []
+    monkeypatch.setattr(graph, "cut_lineage", lambda df: cuts.append(1) or session.cut_lineage(df))
+    ranks = graph.artist_coplay_rank(spark.createDataFrame(plays, "session_id long, artist_id string")).collect()
+    assert abs(sum(r["rank"] for r in ranks) - 1.0) < 1e-9 and len(ranks) == 31
+    # Three tables and one cut for every five steps.
+    assert len(cuts) <= 3 + 9
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_coplay_components_match_union_find(spark, folder):
     d = os.path.join(DATA_ROOT, folder)
