@@ -236,6 +236,22 @@ def user_level_history(app_log: DataFrame) -> DataFrame:
     )
 
 
+#: A busy listener's plays are dealt to so many tasks, by their time.
+PLAY_PARTS = 16
+
+
+def plays_until(app_log: DataFrame, cancels: DataFrame) -> DataFrame:
+    """Play rows of the listeners in ``cancels`` (user_id, cancel_ts) before that time, with the ``part`` they were dealt to."""
+    every = F.explode(F.sequence(F.lit(0), F.lit(PLAY_PARTS - 1)))
+    part = F.pmod(F.xxhash64("ts"), F.lit(PLAY_PARTS)).cast("int")
+    return (
+        app_log.where(_is_play()).withColumn("part", part)
+        .join(cancels.withColumn("part", every), ["user_id", "part"])
+        .where(F.col("ts") < F.col("cancel_ts"))
+        .drop("cancel_ts")
+    )
+
+
 def cancelled_listeners(app_log: DataFrame) -> DataFrame:
     """Listeners who confirmed a cancellation: when, at which level, distinct plays before."""
     cancels = (
@@ -245,10 +261,7 @@ def cancelled_listeners(app_log: DataFrame) -> DataFrame:
         .select("user_id", F.col("_c.ts").alias("cancel_ts"), F.col("_c.level").alias("level_at_cancel"))
     )
     before = (
-        app_log.where(_is_play())
-        .join(cancels.select("user_id", "cancel_ts"), "user_id")
-        .where(F.col("ts") < F.col("cancel_ts"))
-        .drop("cancel_ts")
+        plays_until(app_log, cancels.select("user_id", "cancel_ts"))
         .distinct()
         .groupBy("user_id")
         .agg(F.count(_one()).alias("plays_before"))

@@ -11,6 +11,7 @@ import os
 import pytest
 from compare import assert_same_rows
 from inputs import DATA_ROOT, duck_for
+from pyspark.sql import functions as F
 
 from playmart.operators import catalog, charts, concurrency, flat, lifecycle, listening, outages, quality, royalties
 from playmart.plans import analytics_jobs as jobs
@@ -81,3 +82,20 @@ def test_exact_matches_survive_normalized_lookup(spark):
     exact = star_jobs.build_songplays_fact(spark, data_dir).where("song_id is not null")
     loose = jobs.normalized_catalog_match(spark, data_dir)
     assert exact.exceptAll(loose).count() == 0
+
+
+def test_plays_of_a_busy_listener_are_dealt_to_several_tasks(spark):
+    # One listener with plays at many times, made up for this test.
+    plays = spark.range(1000).selectExpr("7L AS user_id", "id AS ts", "'NextSong' AS page")
+    cancels = spark.createDataFrame([(7, 900)], "user_id long, cancel_ts long")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = listening.plays_until(plays, cancels).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(r["count"] for r in found) == 900
+    assert len(found) > 3 and max(r["count"] for r in found) < 450
